@@ -37,3 +37,34 @@ def cleaned_split(spark: SparkSession, tables_dir: str, split: str, labelled: bo
     """Cleaned rows of one split; ``labelled`` also drops rows without stars."""
     df = cleaned(spark, tables_dir).where(F.col("split") == split)
     return df.where(F.col("stars").isNotNull()) if labelled else df
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under
+# their names. It restates the cleaning independently of the Spark code:
+# stop words are the lower-case alphabetic English entries, and a review is
+# kept when its body is not null, its cleaned words are not empty and its
+# language is exactly 'en'. The CTEs end in ``tokens`` (every review with
+# its cleaned ``words``) and ``cleaned`` (kept reviews, with the text).
+def _cleaning_ctes(spared: str) -> str:
+    return f"""
+stop_list AS (
+    SELECT coalesce(list(DISTINCT word), []::VARCHAR[]) AS words
+    FROM stop_words
+    WHERE lang = 'en' AND regexp_full_match(word, '[a-z]+'){spared}
+),
+tokens AS (
+    SELECT r.*,
+           list_filter(
+               string_split(lower(regexp_replace(replace(r.review_body, 'n''t ', ' not '), '[^a-zA-Z]', ' ', 'g')), ' '),
+               lambda t: t <> '' AND NOT list_contains(s.words, t)) AS words
+    FROM product_reviews r CROSS JOIN stop_list s
+),
+cleaned AS (
+    SELECT *, array_to_string(words, ' ') AS feat_review_body
+    FROM tokens
+    WHERE review_body IS NOT NULL AND len(words) > 0 AND language = 'en'
+)"""
+
+
+CLEANED_REVIEWS_SQL = _cleaning_ctes("")
+CLEANED_REVIEWS_KEEPING_NOT_SQL = _cleaning_ctes(" AND word <> 'not'")

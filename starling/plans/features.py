@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starling.operators import features as X
 from starling.operators.cleaning import WORDS
-from starling.plans.common import cleaned, cleaned_split
+from starling.plans.common import CLEANED_REVIEWS_SQL, cleaned, cleaned_split
 
 HASH_WIDTH = 1000
 
@@ -99,3 +99,38 @@ def majority_class_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     acc = F.when(rows == 0, F.lit(float("nan"))).otherwise(hits.cast("double") / rows.cast("double"))
     return both.agg(F.max(F.when(F.col("is_top"), F.col("stars"))).alias("stars"), rows.alias("test_rows"),
                     acc.alias("accuracy"))
+
+
+# Reference SQL for the jobs above (DuckDB dialect, tables as views by name).
+LONGEST_TRAINING_REVIEW_SQL = (
+    f"WITH {CLEANED_REVIEWS_SQL} SELECT CAST(max(len(words)) AS INTEGER) AS max_tokens FROM cleaned "
+    "WHERE split = 'train'"
+)
+TRAINING_LABEL_INDEX_SQL = f"""
+WITH {CLEANED_REVIEWS_SQL}
+SELECT stars, count(*) AS frequency,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, stars) - 1 AS DOUBLE) AS label
+FROM cleaned WHERE split = 'train' AND stars IS NOT NULL
+GROUP BY stars"""
+TRAINING_TERM_FREQUENCY_SQL = f"""
+WITH {CLEANED_REVIEWS_SQL},
+numbered AS (SELECT row_number() OVER () AS rid, words FROM cleaned WHERE split = 'train'),
+occurrences AS (SELECT rid, unnest(words) AS term FROM numbered)
+SELECT term, count(DISTINCT rid) AS doc_freq, count(*) AS occurrences
+FROM occurrences GROUP BY term"""
+STARS_PER_SPLIT_SQL = f"""
+WITH {CLEANED_REVIEWS_SQL}
+SELECT split, stars, count(*) AS rows,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY split) AS share
+FROM cleaned GROUP BY split, stars"""
+MAJORITY_CLASS_ACCURACY_SQL = f"""
+WITH {CLEANED_REVIEWS_SQL},
+top AS (
+    SELECT stars FROM cleaned WHERE split = 'train' AND stars IS NOT NULL
+    GROUP BY stars ORDER BY count(*) DESC, stars LIMIT 1
+),
+test AS (SELECT stars FROM cleaned WHERE split = 'test' AND stars IS NOT NULL)
+SELECT (SELECT stars FROM top) AS stars, count(*) AS test_rows,
+       CASE WHEN count(*) = 0 THEN CAST('NaN' AS DOUBLE)
+            ELSE avg(CASE WHEN stars = (SELECT stars FROM top) THEN 1.0 ELSE 0.0 END) END AS accuracy
+FROM test"""

@@ -95,3 +95,9 @@ def sink_predictions(spark: SparkSession, tables_dir: str, model_id: str = SCORI
     )
     path = out_path or job_path(spark, "predictions", table_path(tables_dir, ARTIFACTS), model_id)
     return write_and_read(out, path)
+
+
+# Reference SQL (DuckDB dialect, tables as views by name).
+CLASS_LABELS_SQL = """
+SELECT model_id, CAST(generate_subscripts(label_values, 1) - 1 AS DOUBLE) AS label, unnest(label_values) AS stars
+FROM model_artifacts"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starling.operators.cleaning import FEATURE_TEXT
-from starling.plans.common import CLEANED_COLUMNS, REVIEWS, cleaned, reviews
+from starling.plans.common import CLEANED_COLUMNS, CLEANED_REVIEWS_SQL, REVIEWS, cleaned, reviews
 from starling.sources.parquet import job_path, read_parquet, reuse_or_write, write_parquet
 from starling.sources.tables import table_path
 
@@ -25,3 +25,12 @@ def reuse_cleaned_parquet(spark: SparkSession, tables_dir: str, path: str | None
     kept = cleaned(spark, tables_dir).select(*CLEANED_COLUMNS)
     target = path or job_path(spark, "reusable_cleaned", table_path(tables_dir, REVIEWS))
     return reuse_or_write(kept, target, reuse)
+
+
+# Reference SQL (DuckDB dialect, tables as views by name).
+CLEANED_REVIEW_TABLE_SQL = f"""
+WITH {CLEANED_REVIEWS_SQL}
+SELECT review_id, product_id, reviewer_id, stars, review_title, review_body, language, product_category,
+       split, review_date, ingested_at, feat_review_body
+FROM cleaned"""
+REUSED_CLEANED_TEXT_SQL = f"WITH {CLEANED_REVIEWS_SQL} SELECT review_id, split, stars, feat_review_body FROM cleaned"
