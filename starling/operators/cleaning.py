@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starling.functions import text as T
+from starling.functions.rows import keep_once
 
 FEATURE_TEXT = "feat_review_body"
 WORDS = "words"
@@ -32,17 +33,6 @@ def with_clean_words(
     return reviews.withColumn(words_col, T.clean_tokens(text_col, stop_words))
 
 
-def keep_once(value: F.Column, predicate) -> F.Column:
-    """A generator giving ``value`` once where ``predicate(value)`` holds, else no row.
-
-    A Filter on a computed column is pushed below the Project that computes
-    it, and Catalyst then evaluates the expression twice (in the filter and in
-    the projection). Cleaning is the costliest expression of the job, so it is
-    filtered inside a one-element explode instead, which evaluates it once.
-    """
-    return F.explode(F.filter(F.array(value), predicate))
-
-
 def clean_reviews(
     reviews: DataFrame,
     stop_words: Sequence[str],

@@ -136,7 +136,7 @@ def term_document_frequency(cleaned: DataFrame, words: str = WORDS) -> DataFrame
     identity or second aggregation is needed. Partial aggregation before the
     shuffle keeps frequent words cheap.
     """
-    sorted_words = F.array_sort(F.col(words))
+    sorted_words = F.sort_array(F.col(words))
     flagged = F.transform(
         sorted_words,
         lambda w, i: F.struct(

@@ -134,3 +134,107 @@ SELECT (SELECT stars FROM top) AS stars, count(*) AS test_rows,
        CASE WHEN count(*) = 0 THEN CAST('NaN' AS DOUBLE)
             ELSE avg(CASE WHEN stars = (SELECT stars FROM top) THEN 1.0 ELSE 0.0 END) END AS accuracy
 FROM test"""
+
+# Hash buckets in SQL: Murmur3 x86 32-bit with seed 42 over each cleaned
+# word's bytes (cleaned words are ASCII), computed in 128-bit integers and
+# reduced modulo 2^32 at each step. ``terms`` must be defined before it; it
+# defines ``hashed(term, signed_hash)``, the hash read as a signed 32-bit
+# integer. Constants: the two block multipliers, the block-fold addend and
+# the two finalising multipliers of Murmur3.
+_U32 = "4294967295"
+
+
+def _rotl(x: str, r: int) -> str:
+    return f"(((({x}) << {r}) | (({x}) >> {32 - r})) & {_U32})"
+
+
+def _mix_block(k: str) -> str:
+    return f"((({_rotl(f'((({k}) * 3432918353) & {_U32})', 15)}) * 461845907) & {_U32})"
+
+
+def _fold_block(h: str, k: str) -> str:
+    return f"((({_rotl(f'xor({h}, {k})', 13)}) * 5 + 3864292196) & {_U32})"
+
+
+TERM_HASHES_SQL = f"""
+term_bytes AS (
+    SELECT term, length(term) AS n,
+           list_transform(range(length(term)), lambda i: CAST(ascii(substr(term, i + 1, 1)) AS HUGEINT)) AS b
+    FROM terms
+),
+term_blocks AS (
+    SELECT term, n,
+           list_transform(range(n // 4),
+               lambda k: b[4 * k + 1] | (b[4 * k + 2] << 8) | (b[4 * k + 3] << 16) | (b[4 * k + 4] << 24)) AS whole,
+           list_sum(list_transform(range(n % 4), lambda j: b[4 * (n // 4) + j + 1] << (8 * j))) AS tail
+    FROM term_bytes
+),
+term_folded AS (
+    SELECT term, n, tail,
+           list_reduce(list_transform(whole, lambda k: {_mix_block('k')}),
+                       lambda h, k: {_fold_block('h', 'k')}, CAST(42 AS HUGEINT)) AS h
+    FROM term_blocks
+),
+term_tailed AS (
+    SELECT term, xor(CASE WHEN n % 4 > 0 THEN xor(h, {_mix_block('tail')}) ELSE h END, n) AS h FROM term_folded
+),
+term_mixed AS (
+    SELECT term, (xor(h2, h2 >> 13) * 3266489909) & {_U32} AS h3
+    FROM (SELECT term, (xor(h, h >> 16) * 2246822507) & {_U32} AS h2 FROM term_tailed)
+),
+hashed AS (
+    SELECT term, CAST(CASE WHEN xor(h3, h3 >> 16) >= 2147483648 THEN xor(h3, h3 >> 16) - 4294967296
+                           ELSE xor(h3, h3 >> 16) END AS BIGINT) AS signed_hash
+    FROM term_mixed
+)"""
+
+BUCKET_COUNTS_SQL = f"""
+WITH {CLEANED_REVIEWS_SQL},
+numbered AS (SELECT row_number() OVER () AS rid, review_id, split, words FROM cleaned),
+occurrences AS (SELECT rid, review_id, split, unnest(words) AS term FROM numbered),
+terms AS (SELECT DISTINCT term FROM occurrences),
+{TERM_HASHES_SQL}
+SELECT review_id, split, CAST(((signed_hash % {HASH_WIDTH}) + {HASH_WIDTH}) % {HASH_WIDTH} AS INTEGER) AS bucket,
+       CAST(count(*) AS DOUBLE) AS count
+FROM occurrences JOIN hashed USING (term)
+GROUP BY rid, review_id, split, 3"""
+
+# Width, document frequencies and IDF from the training rows; ``entries``
+# holds every (row, bucket, count) of the training and test rows.
+_TRAINING_IDF_SQL = f"""
+WITH {CLEANED_REVIEWS_SQL},
+numbered AS (SELECT row_number() OVER () AS rid, review_id, split, words FROM cleaned WHERE split IN ('train', 'test')),
+width AS (SELECT max(len(words)) AS n, count(*) AS m FROM numbered WHERE split = 'train'),
+occurrences AS (SELECT rid, review_id, split, unnest(words) AS term FROM numbered),
+terms AS (SELECT DISTINCT term FROM occurrences),
+{TERM_HASHES_SQL},
+entries AS (
+    SELECT o.rid, o.review_id, o.split, ((h.signed_hash % w.n) + w.n) % w.n AS bucket, count(*) AS cnt
+    FROM occurrences o JOIN hashed h USING (term) CROSS JOIN width w
+    GROUP BY o.rid, o.review_id, o.split, 4
+),
+frequencies AS (SELECT bucket, count(*) AS doc_freq FROM entries WHERE split = 'train' GROUP BY bucket),
+buckets AS (SELECT unnest(range(n)) AS bucket FROM width),
+idf AS (
+    SELECT b.bucket, coalesce(f.doc_freq, 0) AS doc_freq,
+           CASE WHEN coalesce(f.doc_freq, 0) >= {X.MIN_DOC_FREQ}
+                THEN ln((w.m + 1.0) / (coalesce(f.doc_freq, 0) + 1.0)) ELSE 0.0 END AS idf
+    FROM buckets b CROSS JOIN width w LEFT JOIN frequencies f USING (bucket)
+)"""
+TRAINING_IDF_SQL = f"{_TRAINING_IDF_SQL} SELECT CAST(bucket AS INTEGER) AS bucket, doc_freq, idf FROM idf"
+TEST_WEIGHTS_SQL = f"""{_TRAINING_IDF_SQL}
+SELECT e.review_id, CAST(e.bucket AS INTEGER) AS bucket, e.cnt * i.idf AS weight
+FROM entries e JOIN idf i USING (bucket) WHERE e.split = 'test'"""
+TRAIN_AND_TEST_WEIGHTS_SQL = f"""{_TRAINING_IDF_SQL}
+SELECT e.review_id, e.split, CAST(e.bucket AS INTEGER) AS bucket, e.cnt * i.idf AS weight
+FROM entries e JOIN idf i USING (bucket)"""
+BUCKET_COLLISIONS_SQL = f"""
+WITH {CLEANED_REVIEWS_SQL},
+occurrences AS (SELECT unnest(words) AS term FROM cleaned),
+per_term AS (SELECT term, count(*) AS occ FROM occurrences GROUP BY term),
+terms AS (SELECT term FROM per_term),
+{TERM_HASHES_SQL}
+SELECT CAST(((signed_hash % {HASH_WIDTH}) + {HASH_WIDTH}) % {HASH_WIDTH} AS INTEGER) AS bucket,
+       count(*) AS distinct_terms, CAST(sum(occ) AS BIGINT) AS occurrences
+FROM per_term JOIN hashed USING (term)
+GROUP BY 1"""

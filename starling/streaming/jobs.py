@@ -119,3 +119,7 @@ def stream_score_reviews(spark: SparkSession, tables_dir: str, model_id: str = S
     scored = score_reviews(stream, net)
     _run([append_parquet(scored, f"{out}/scored", f"{out}/checkpoint")])
     return read_parquet(spark, f"{out}/scored", SCORED_COLUMNS, schema=scored.schema)
+
+
+# Reference SQL for the final result of the counting stream (DuckDB dialect).
+ROWS_PER_SPLIT_AND_LANGUAGE_SQL = "SELECT split, language, count(*) AS rows FROM product_reviews GROUP BY split, language"

@@ -124,3 +124,18 @@ ORACLES = [
 def test_feature_jobs_match_reference_sql(spark, sf001, odd, job, sql):
     assert_matches_sql(job(spark, sf001), sf001, sql)
     assert_matches_sql(job(spark, odd), odd, sql)
+
+
+HASHING_ORACLES = [
+    (plans.hashing_tf, plans.BUCKET_COUNTS_SQL),
+    (plans.idf_fit, plans.TRAINING_IDF_SQL),
+    (plans.idf_transform, plans.TEST_WEIGHTS_SQL),
+    (plans.vectorize_text, plans.TRAIN_AND_TEST_WEIGHTS_SQL),
+    (plans.bucket_collisions, plans.BUCKET_COLLISIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", HASHING_ORACLES, ids=[j.__name__ for j, _ in HASHING_ORACLES])
+def test_hashing_jobs_match_reference_sql(spark, sf001, odd, job, sql):
+    assert_matches_sql(job(spark, sf001), sf001, sql)
+    assert_matches_sql(job(spark, odd), odd, sql)

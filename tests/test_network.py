@@ -105,3 +105,29 @@ def test_sinks_replace_earlier_output(spark, sf001, scratch):
     assert second.columns == ["review_id", "prediction", "label", "probability"]
     scored = plans.score_with_saved_model(spark, sf001, out_path=f"{scratch}/s")
     assert scored.count() == common.cleaned(spark, sf001).count()
+
+
+def test_label_decode_matches_reference_sql(spark, sf001):
+    from oracle import assert_matches_sql
+    assert_matches_sql(plans.label_decode(spark, sf001), sf001, plans.CLASS_LABELS_SQL)
+
+
+SCORING_ORACLES = [
+    (plans.predict, plans.PREDICTIONS_SQL),
+    (plans.accuracy, plans.ACCURACY_SQL),
+    (plans.accuracy_by_model, plans.ACCURACY_PER_MODEL_SQL),
+    (plans.confusion_counts, plans.CONFUSION_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SCORING_ORACLES, ids=[j.__name__ for j, _ in SCORING_ORACLES])
+def test_scoring_jobs_match_reference_sql(spark, sf001, odd, job, sql):
+    from oracle import assert_matches_sql
+    assert_matches_sql(job(spark, sf001), sf001, sql, digits=9)
+    assert_matches_sql(job(spark, odd), odd, sql, digits=9)
+
+
+def test_scored_table_matches_reference_sql(spark, sf001, scratch):
+    from oracle import assert_matches_sql
+    assert_matches_sql(plans.score_with_saved_model(spark, sf001, out_path=f"{scratch}/s"), sf001,
+                       plans.SCORED_REVIEWS_SQL, digits=9)

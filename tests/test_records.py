@@ -79,3 +79,8 @@ ORACLES = [
 def test_record_jobs_match_reference_sql(spark, sf001, odd, job, sql):
     assert_matches_sql(job(spark, sf001), sf001, sql)
     assert_matches_sql(job(spark, odd), odd, sql)
+
+
+def test_ingest_matches_reference_sql(spark, sf001, odd, scratch):
+    assert_matches_sql(plans.ingest_review_files(spark, sf001, out_path=f"{scratch}/a"), sf001, plans.INGESTED_REVIEWS_SQL)
+    assert_matches_sql(plans.ingest_review_files(spark, odd, out_path=f"{scratch}/b"), odd, plans.INGESTED_REVIEWS_SQL)
