@@ -136,7 +136,10 @@ def term_document_frequency(cleaned: DataFrame, words: str = WORDS) -> DataFrame
     identity or second aggregation is needed. Partial aggregation before the
     shuffle keeps frequent words cheap.
     """
-    sorted_words = F.sort_array(F.col(words))
+    # Sorted once into its own column: a lambda that referred to the sort
+    # expression itself would sort again for every element.
+    by_word = cleaned.select(F.sort_array(F.col(words)).alias("__sorted"))
+    sorted_words = F.col("__sorted")
     flagged = F.transform(
         sorted_words,
         lambda w, i: F.struct(
@@ -145,7 +148,7 @@ def term_document_frequency(cleaned: DataFrame, words: str = WORDS) -> DataFrame
         ),
     )
     return (
-        cleaned.select(F.inline(flagged))
+        by_word.select(F.inline(flagged))
         .groupBy("term")
         .agg(F.sum("first").cast("long").alias("doc_freq"), F.count("*").alias("occurrences"))
     )
