@@ -21,6 +21,16 @@ def tag_rows(df: DataFrame, tag: str, tag_col: str = "model_set") -> DataFrame:
     return df.withColumn(tag_col, F.lit(tag))
 
 
+def stack_tagged(frames: dict[str, DataFrame], tag_col: str = "model_set") -> DataFrame:
+    """Frames loaded separately (one per split), each tagged with its name and
+    stacked by column name (``UNION ALL``); duplicates are kept."""
+    parts = [tag_rows(df, name, tag_col) for name, df in frames.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def union_splits(
     df: DataFrame,
     columns: Sequence[str],
@@ -28,12 +38,13 @@ def union_splits(
     split_col: str = "split",
     tag_col: str = "model_set",
 ) -> DataFrame:
-    """Each split's rows tagged with its name, stacked by column name; duplicates kept."""
-    parts = [tag_rows(df.where(F.col(split_col) == s).select(*columns), s, tag_col) for s in splits]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """Rows of the given splits of one table, tagged with their split; duplicates kept.
+
+    When the splits live in one table this is a single filtered scan, the
+    same rows as stacking one filtered scan per split.
+    """
+    kept = df.where(F.col(split_col).isin(list(splits)))
+    return kept.select(*columns, F.col(split_col).alias(tag_col))
 
 
 def first_per_group(df: DataFrame, group_cols: Sequence[str], order_col: str, n: int) -> DataFrame:

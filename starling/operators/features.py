@@ -21,7 +21,6 @@ TF = "tf"
 FEATURES = "features"
 LABEL = "label"
 MIN_DOC_FREQ = 5
-WIDTH_CAP_DEFAULT = None
 
 
 def token_count(words: str = WORDS) -> F.Column:

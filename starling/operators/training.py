@@ -6,8 +6,8 @@ term counts of width ``N``, IDF weights, the network, and ``IndexToString``
 back to the star text. Saved, it scores raw reviews with nothing else needed.
 
 Labels, width and IDF are fitted on training rows only; the test split reuses
-them. The features are persisted around the fit, because L-BFGS passes over
-them once per iteration, and released afterwards.
+them. Hashed counts are persisted around the fit, because L-BFGS passes over
+the features once per iteration, and released afterwards.
 """
 
 from __future__ import annotations
@@ -16,23 +16,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.feature import IDF, IndexToString, SQLTransformer
+from pyspark.ml.feature import IDF, IndexToString, SQLTransformer, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starling.functions.text import clean_tokens_sql, quote_identifier
 from starling.operators.cleaning import WORDS
-from starling.operators.features import (
-    FEATURES,
-    LABEL,
-    MIN_DOC_FREQ,
-    TF,
-    feature_width,
-    fit_label_index,
-    hashing_tf,
-)
+from starling.operators.features import FEATURES, LABEL, MIN_DOC_FREQ, TF, hashing_tf
 from starling.operators.network import weight_count
 
 BLOCK_SIZE = 128
@@ -109,39 +101,73 @@ class ReviewClassifier:
 
 @dataclass
 class PreparedFeatures:
-    """Training features fitted on the training rows."""
+    """Training features fitted on the training rows.
 
-    features: DataFrame  # keep columns + label + features
+    ``features`` derive from persisted hashed counts; call ``release`` once
+    the fits that read them are done.
+    """
+
+    features: DataFrame  # label + features
     tfidf: PipelineModel
     num_features: int
     labels: list[str]
-    label_model: object
+    label_model: StringIndexerModel
+    counts: DataFrame
 
     def transform(self, words_df: DataFrame, with_label: bool = False) -> DataFrame:
         df = self.label_model.transform(words_df) if with_label else words_df
         return self.tfidf.transform(df)
 
+    def release(self) -> None:
+        self.counts.unpersist()
+
+
+def class_summary(labelled: DataFrame, label_col: str = "stars", words: str = WORDS) -> tuple[list[str], int]:
+    """Class texts by falling frequency (ties by text) and the longest row's word count.
+
+    One grouped aggregation over the training rows; only one row per class
+    reaches the driver.
+    """
+    rows = labelled.groupBy(label_col).agg(F.count("*").alias("n"), F.max(F.size(words)).alias("longest")).collect()
+    if not rows:
+        raise ValueError("no labelled training rows")
+    labels = [r[label_col] for r in sorted(rows, key=lambda r: (-r["n"], r[label_col]))]
+    return labels, max(int(r["longest"]) for r in rows)
+
 
 def prepare_features(train: DataFrame, num_features: int | None = None, label_col: str = "stars",
-                     words: str = WORDS, min_doc_freq: int = MIN_DOC_FREQ) -> PreparedFeatures:
-    """Fit label index, width and IDF on cleaned training rows with a label."""
+                     words: str = WORDS, min_doc_freq: int = MIN_DOC_FREQ,
+                     width_cap: int | None = None) -> PreparedFeatures:
+    """Fit label index, width and IDF on cleaned training rows with a label.
+
+    The width is ``num_features`` if given, else the longest row's word
+    count, capped at ``width_cap`` when set (one outlier otherwise sizes the
+    whole network). Two passes over the training rows: one aggregation for
+    classes and width, then hashed counts that are persisted, so the IDF fit
+    and every optimiser iteration read them instead of cleaning text again.
+    """
     labelled = train.where(F.col(label_col).isNotNull())
-    n = num_features if num_features is not None else feature_width(labelled, words)
-    label_model = fit_label_index(labelled, label_col)
-    stages = [hashing_tf(n, words, TF), IDF(inputCol=TF, outputCol=FEATURES, minDocFreq=min_doc_freq)]
-    tfidf = Pipeline(stages=stages).fit(labelled)
-    feats = tfidf.transform(label_model.transform(labelled))
-    return PreparedFeatures(feats, tfidf, n, list(label_model.labels), label_model)
+    labels, longest = class_summary(labelled, label_col, words)
+    n = num_features if num_features is not None else (min(longest, width_cap) if width_cap else longest)
+    label_model = StringIndexerModel.from_labels(labels, inputCol=label_col, outputCol=LABEL, handleInvalid="error")
+    hashing = hashing_tf(n, words, TF)
+    counts = hashing.transform(label_model.transform(labelled)).select(TF, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+    idf = IDF(inputCol=TF, outputCol=FEATURES, minDocFreq=min_doc_freq).fit(counts)
+    tfidf = PipelineModel(stages=[hashing, idf])
+    return PreparedFeatures(idf.transform(counts).select(LABEL, FEATURES), tfidf, n, labels, label_model, counts)
 
 
 def fit_network(features: DataFrame, layers: Sequence[int], max_iter: int, block_size: int = BLOCK_SIZE,
-                seed: int = SEED):
-    """Fit the network on persisted features, releasing them afterwards."""
-    data = features.select(FEATURES, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+                seed: int = SEED, persist: bool = True):
+    """Fit the network; with ``persist`` the features are cached around the fit."""
+    data = features.select(FEATURES, LABEL)
+    if persist:
+        data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return perceptron(layers, max_iter, block_size, seed).fit(data)
     finally:
-        data.unpersist()
+        if persist:
+            data.unpersist()
 
 
 def train_classifier(
@@ -155,16 +181,20 @@ def train_classifier(
     block_size: int = BLOCK_SIZE,
     seed: int = SEED,
     min_outputs: int = 0,
+    width_cap: int | None = None,
 ) -> ReviewClassifier:
     """Fit a classifier on cleaned training rows (which carry ``words``).
 
     ``layers_for(N, classes)`` gives the layer sizes; ``min_outputs`` widens
     the output layer for callers that fix the class count.
     """
-    prepared = prepare_features(train, num_features, label_col)
+    prepared = prepare_features(train, num_features, label_col, width_cap=width_cap)
     classes = max(len(prepared.labels), min_outputs)
     layers = layers_for(prepared.num_features, classes)
-    network = fit_network(prepared.features, layers, max_iter, block_size, seed)
+    try:
+        network = fit_network(prepared.features, layers, max_iter, block_size, seed, persist=False)
+    finally:
+        prepared.release()
     labels = list(prepared.labels) + [f"__unused_{i}" for i in range(len(prepared.labels), classes)]
     decode = IndexToString(inputCol="prediction", outputCol=PREDICTED, labels=labels)
     scorer = PipelineModel(stages=[*prepared.tfidf.stages, network, decode])

@@ -159,3 +159,11 @@ def test_text_jobs_match_reference_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", ORACLES, ids=[j.__name__ for j, _ in ORACLES])
 def test_text_jobs_match_reference_sql_on_odd_rows(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), odd, sql)
+
+
+def test_union_of_split_frames_keeps_duplicates(spark):
+    from starling.operators import dataset as D
+    train = spark.createDataFrame([("a", "5"), ("a", "5")], "review_id string, stars string")
+    test = spark.createDataFrame([("5", "a")], "stars string, review_id string")
+    rows = sorted(tuple(r) for r in D.stack_tagged({"train": train, "test": test}).collect())
+    assert rows == [("a", "5", "test"), ("a", "5", "train"), ("a", "5", "train")]

@@ -73,3 +73,17 @@ def test_pooled_job_keeps_the_split_tag(spark, sf0001):
     rows = scored.collect()
     assert {r.model_set for r in rows} == {"train", "test"}
     assert clf.layers == [64, 7, 6, len(clf.labels)]
+
+
+def test_trained_model_scores_every_cleaned_review(spark, sf0001, scratch):
+    out = plans.score_with_trained_model(spark, sf0001, model_path=f"{scratch}/m")
+    ids = sorted(r.review_id for r in out.collect())
+    assert ids == sorted(r.review_id for r in common.cleaned(spark, sf0001).collect())
+    again = plans.score_with_trained_model(spark, sf0001, model_path=f"{scratch}/m")
+    assert sorted(r.review_id for r in again.collect()) == ids
+
+
+def test_width_cap_limits_the_network(spark, sf0001):
+    train = common.cleaned_split(spark, sf0001, "train", labelled=True)
+    prepared = TR.prepare_features(train, width_cap=50)
+    assert prepared.num_features == 50
