@@ -1,4 +1,8 @@
+import json
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starling.operators import dataset as D
@@ -84,3 +88,30 @@ def test_record_jobs_match_reference_sql(spark, sf001, odd, job, sql):
 def test_ingest_matches_reference_sql(spark, sf001, odd, scratch):
     assert_matches_sql(plans.ingest_review_files(spark, sf001, out_path=f"{scratch}/a"), sf001, plans.INGESTED_REVIEWS_SQL)
     assert_matches_sql(plans.ingest_review_files(spark, odd, out_path=f"{scratch}/b"), odd, plans.INGESTED_REVIEWS_SQL)
+
+
+_text = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=30))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.fixed_dictionaries({f: _text for f in J.REVIEW_FIELDS if f != "stars"}
+                                      | {"stars": st.one_of(st.none(), st.integers(1, 5), st.sampled_from(["4", "5.0"]))}),
+                min_size=1, max_size=8),
+       st.booleans())
+def test_json_lines_round_trip(spark_session_for_properties, recs, ascii_only):
+    # Made-up records, written as JSON lines and parsed back.
+    spark = spark_session_for_properties
+    lines = [("f", i + 1, json.dumps(r, ensure_ascii=ascii_only)) for i, r in enumerate(recs)]
+    df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    got = {r.line_no: r for r in J.records(J.parse_lines(df)).collect()}
+    assert len(got) == len(recs)
+    for i, rec in enumerate(recs):
+        row = got[i + 1]
+        for field in J.REVIEW_FIELDS:
+            want = rec[field]
+            assert getattr(row, field) == (None if want is None else str(want))
+
+
+@pytest.fixture(scope="module")
+def spark_session_for_properties(spark):
+    return spark

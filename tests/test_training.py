@@ -87,3 +87,11 @@ def test_width_cap_limits_the_network(spark, sf0001):
     train = common.cleaned_split(spark, sf0001, "train", labelled=True)
     prepared = TR.prepare_features(train, width_cap=50)
     assert prepared.num_features == 50
+
+
+def test_rating_job_uses_the_fixed_width_small_network(spark, sf0001):
+    rated = plans.rate_test_reviews(spark, sf0001).collect()
+    test = common.cleaned_split(spark, sf0001, "test", labelled=True)
+    train_labels = {r.stars for r in common.cleaned_split(spark, sf0001, "train", labelled=True).select("stars").distinct().collect()}
+    assert len(rated) == test.where(F.col("stars").isin(list(train_labels))).count()
+    assert all(math.isclose(sum(r.probability), 1.0, rel_tol=1e-9) and r.predicted_stars in train_labels for r in rated)
