@@ -13,8 +13,8 @@ Cleaning runs six steps in a fixed order, and the order changes the result:
 5. ``collapse_whitespace``: each white-space run becomes one space.
 6. ``trim_text``: spaces are stripped from both ends.
 
-Each step is a built-in Spark expression, so cleaning stays inside the JVM
-and whole-stage code generation. ``clean_tokens_sql`` fuses the six steps
+Each step is a built-in Spark expression, so cleaning runs in the JVM with
+no Python in the plan. ``clean_tokens_sql`` fuses the six steps
 and the split into words into one SQL expression: after step 3 the text holds
 only ``a-z`` and spaces, so splitting on single spaces and dropping empty
 strings and stop words yields exactly the words of the six-step text.
@@ -51,6 +51,7 @@ DEFAULT_ENGLISH_STOP_WORDS: tuple[str, ...] = tuple(
 NEGATION_CONTRACTION = "n't "
 NEGATION_EXPANSION = " not "
 NON_LETTER_PATTERN = "[^a-zA-Z]"
+NON_LETTER_RUN_PATTERN = "[^a-zA-Z]+"
 WHITESPACE_RUN_PATTERN = r"\s+"
 
 _WORD = re.compile(r"[a-z]+")
@@ -133,9 +134,11 @@ def clean_tokens_sql(text_sql: str, stop_words: Sequence[str]) -> str:
     optimizer turns into a hash-set lookup.
     """
     words = usable_stop_words(stop_words)
+    # A run of non-letters becomes one space: the words are the same as with
+    # one space per character (empty pieces are dropped), with fewer replacements.
     letters = (
         f"lower(regexp_replace(replace({text_sql}, {_sql_string(NEGATION_CONTRACTION)}, "
-        f"{_sql_string(NEGATION_EXPANSION)}), {_sql_string(NON_LETTER_PATTERN)}, ' '))"
+        f"{_sql_string(NEGATION_EXPANSION)}), {_sql_string(NON_LETTER_RUN_PATTERN)}, ' '))"
     )
     keep = "t <> ''"
     if words:
