@@ -228,13 +228,25 @@ def score(words_df: DataFrame, net: Network, keep: Sequence[str], words: str = W
     )
 
 
+NETWORKS_PER_PASS = 16
+
+
 def accuracy_by_network(words_df: DataFrame, nets: Sequence[Network], label_col: str = "stars",
-                        words: str = WORDS) -> DataFrame:
-    """``model_id``, ``scored_rows`` and ``accuracy`` per network, in one pass.
+                        words: str = WORDS, per_pass: int = NETWORKS_PER_PASS) -> DataFrame:
+    """``model_id``, ``scored_rows`` and ``accuracy`` per network.
 
-    A row counts for a network when its label is one of the network's classes;
-    accuracy is NaN when no row counts.
+    Up to ``per_pass`` networks score in one pass over the rows (one UDF
+    column each); more networks take more passes, unioned. A row counts for a
+    network when its label is one of the network's classes; accuracy is NaN
+    when no row counts.
     """
+    if len(nets) > per_pass:
+        groups = [nets[i: i + per_pass] for i in range(0, len(nets), per_pass)]
+        parts = [accuracy_by_network(words_df, g, label_col, words, per_pass) for g in groups]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
     scored, names = with_scores(words_df, nets, words)
     label = F.col(label_col)
     aggs = []

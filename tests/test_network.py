@@ -131,3 +131,12 @@ def test_scored_table_matches_reference_sql(spark, sf001, scratch):
     from oracle import assert_matches_sql
     assert_matches_sql(plans.score_with_saved_model(spark, sf001, out_path=f"{scratch}/s"), sf001,
                        plans.SCORED_REVIEWS_SQL, digits=9)
+
+
+def test_accuracy_in_several_passes_equals_one_pass(spark, sf001):
+    from starling.sources.tables import read_table
+    nets = NW.load_networks(read_table(spark, sf001, "model_artifacts"))
+    test = common.cleaned_split(spark, sf001, "test")
+    one = {r.model_id: (r.scored_rows, r.accuracy) for r in NW.accuracy_by_network(test, nets).collect()}
+    several = {r.model_id: (r.scored_rows, r.accuracy) for r in NW.accuracy_by_network(test, nets, per_pass=4).collect()}
+    assert one == several and len(one) == len(nets)
