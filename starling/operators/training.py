@@ -80,6 +80,7 @@ class ReviewClassifier:
     num_features: int
     labels: list[str]
     layers: list[int]
+    train_accuracy: float | None = None
 
     @property
     def pipeline(self) -> PipelineModel:
@@ -182,24 +183,30 @@ def train_classifier(
     seed: int = SEED,
     min_outputs: int = 0,
     width_cap: int | None = None,
+    score_training: bool = False,
 ) -> ReviewClassifier:
     """Fit a classifier on cleaned training rows (which carry ``words``).
 
     ``layers_for(N, classes)`` gives the layer sizes; ``min_outputs`` widens
-    the output layer for callers that fix the class count.
+    the output layer for callers that fix the class count. With
+    ``score_training`` the training accuracy is computed from the persisted
+    features before they are released, without cleaning the rows again.
     """
     prepared = prepare_features(train, num_features, label_col, width_cap=width_cap)
     classes = max(len(prepared.labels), min_outputs)
     layers = layers_for(prepared.num_features, classes)
+    train_accuracy = None
     try:
         network = fit_network(prepared.features, layers, max_iter, block_size, seed, persist=False)
+        if score_training:
+            train_accuracy = accuracy_value(network.transform(prepared.features))
     finally:
         prepared.release()
     labels = list(prepared.labels) + [f"__unused_{i}" for i in range(len(prepared.labels), classes)]
     decode = IndexToString(inputCol="prediction", outputCol=PREDICTED, labels=labels)
     scorer = PipelineModel(stages=[*prepared.tfidf.stages, network, decode])
     return ReviewClassifier(cleaning_stage(stop_words, text_col), scorer, prepared.num_features,
-                            list(prepared.labels), list(layers))
+                            list(prepared.labels), list(layers), train_accuracy)
 
 
 def accuracy(scored: DataFrame, prediction: str = "prediction", label: str = LABEL) -> DataFrame:

@@ -95,3 +95,11 @@ def test_rating_job_uses_the_fixed_width_small_network(spark, sf0001):
     train_labels = {r.stars for r in common.cleaned_split(spark, sf0001, "train", labelled=True).select("stars").distinct().collect()}
     assert len(rated) == test.where(F.col("stars").isin(list(train_labels))).count()
     assert all(math.isclose(sum(r.probability), 1.0, rel_tol=1e-9) and r.predicted_stars in train_labels for r in rated)
+
+
+def test_training_accuracy_from_persisted_features_matches_rescoring(spark, sf0001):
+    train = common.cleaned_split(spark, sf0001, "train", labelled=True)
+    clf = TR.train_classifier(train, common.stop_list(spark, sf0001), TR.small_layers, 30, num_features=64,
+                              score_training=True)
+    rescored = clf.score_words(train)
+    assert math.isclose(clf.train_accuracy, TR.accuracy_value(rescored, "predicted_stars", "stars"))
