@@ -66,6 +66,18 @@ def confusion_counts(spark: SparkSession, tables_dir: str, model_id: str = EVALU
     return scored.groupBy("stars", "predicted_stars").agg(F.count("*").alias("rows"))
 
 
+def accuracy_by_split(spark: SparkSession, tables_dir: str, model_id: str = EVALUATION_MODEL) -> DataFrame:
+    """A stored network's accuracy on each split, to compare held-out with training accuracy.
+
+    Rows are cleaned English reviews whose stars is one of the model's classes.
+    """
+    net = stored_network(spark, tables_dir, model_id)
+    rows = cleaned(spark, tables_dir).where(F.col("stars").isin(list(net.label_values)))
+    scored = NW.score(rows, net, ["split", "stars"])
+    hit = (F.col("predicted_stars") == F.col("stars")).cast("double")
+    return scored.groupBy("split").agg(F.count("*").alias("scored_rows"), F.avg(hit).alias("accuracy"))
+
+
 SCORED_COLUMNS = ["review_id", "split", "stars", "prediction", "predicted_stars", "probability"]
 
 
@@ -212,3 +224,9 @@ SCORED_REVIEWS_SQL = (
     + """ SELECT review_id, split, stars, prediction, label_values[CAST(prediction AS INTEGER) + 1] AS predicted_stars,
        probability FROM scores"""
 )
+ACCURACY_PER_SPLIT_SQL = (
+    _forward_pass_sql(f"model_id = '{EVALUATION_MODEL}'", "true")
+    + f""" SELECT split, count(*) AS scored_rows,
+       avg(CASE WHEN label_values[CAST(prediction AS INTEGER) + 1] = stars THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM scores WHERE {_KNOWN_STARS} GROUP BY split"""
+)

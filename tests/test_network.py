@@ -113,6 +113,7 @@ def test_label_decode_matches_reference_sql(spark, sf001):
 
 
 SCORING_ORACLES = [
+    (plans.accuracy_by_split, plans.ACCURACY_PER_SPLIT_SQL),
     (plans.predict, plans.PREDICTIONS_SQL),
     (plans.accuracy, plans.ACCURACY_SQL),
     (plans.accuracy_by_model, plans.ACCURACY_PER_MODEL_SQL),
