@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starling.operators.cleaning import clean_reviews
 from starling.plans.common import LINES, REVIEWS, stop_list
-from starling.plans.records import INGESTED_COLUMNS, ingest_lines
+from starling.plans.records import read_ingested, route_lines
 from starling.plans.scoring import SCORED_COLUMNS, SCORING_MODEL, score_reviews, stored_network
 from starling.sources.parquet import is_directory, job_path, read_parquet, write_parquet
 from starling.sources.tables import table_path
@@ -97,15 +97,17 @@ def stream_count_rows(spark: SparkSession, tables_dir: str, source_path: str | N
 
 def stream_ingest_reviews(spark: SparkSession, tables_dir: str, source_path: str | None = None,
                           out_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed lines parsed, quarantined, cleaned and appended by split as they arrive."""
+    """Landed lines parsed, quarantined, cleaned and appended as they arrive.
+
+    One query parses each line once and appends to one table partitioned by
+    status and split (``status=kept`` the cleaned records, ``status=malformed``
+    the quarantine); returns the cleaned records.
+    """
     src = source_path or table_path(tables_dir, LINES)
     out = out_path or job_path(spark, "stream_ingest", src)
-    kept, bad = ingest_lines(file_stream(spark, src, max_files_per_trigger), stop_list(spark, tables_dir))
-    _run([
-        append_parquet(kept, f"{out}/reviews", f"{out}/checkpoints/reviews", ["split"]),
-        append_parquet(bad, f"{out}/quarantine", f"{out}/checkpoints/quarantine"),
-    ])
-    return read_parquet(spark, f"{out}/reviews", INGESTED_COLUMNS, schema=kept.schema)
+    routed = route_lines(file_stream(spark, src, max_files_per_trigger), stop_list(spark, tables_dir))
+    _run([append_parquet(routed, f"{out}/routed", f"{out}/checkpoint", ["status", "split"])])
+    return read_ingested(spark, f"{out}/routed")
 
 
 def stream_score_reviews(spark: SparkSession, tables_dir: str, model_id: str = SCORING_MODEL,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starling.operators import dataset as D
 from starling.plans import records as plans
 from starling.sources import jsonl as J
-from oracle import assert_matches_sql
+from oracle import assert_matches_sql, rows_of
 
 # Made-up landed lines exercising each parsing rule.
 LINES = [
@@ -115,3 +115,16 @@ def test_json_lines_round_trip(spark_session_for_properties, recs, ascii_only):
 @pytest.fixture(scope="module")
 def spark_session_for_properties(spark):
     return spark
+
+
+def test_ingest_routes_every_line_once(spark, sf001, scratch):
+    base = f"{scratch}/ingest"
+    kept = plans.ingest_review_files(spark, sf001, out_path=base)
+    import os
+    assert sorted(os.listdir(base))[-2:] == ["status=kept", "status=malformed"]
+    assert all(d.startswith("split=") for d in os.listdir(f"{base}/status=kept"))
+    quarantine = plans.read_ingested(spark, base, plans.QUARANTINED)
+    assert rows_of(quarantine) == rows_of(plans.malformed_lines(spark, sf001))
+    assert kept.count() > 0
+    plan = plans.route_lines(plans.review_lines(spark, sf001), plans.stop_list(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1 and plan.count("regexp_replace(replace") == 1

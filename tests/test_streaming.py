@@ -2,7 +2,6 @@ import glob
 import os
 import shutil
 
-import pytest
 
 from starling.plans import records, scoring
 from starling.plans import text as text_plans
@@ -58,7 +57,7 @@ def test_ingest_stream_equals_batch_ingest(spark, sf001, scratch):
     streamed = jobs.stream_ingest_reviews(spark, sf001, source_path=landing, out_path=out, max_files_per_trigger=1)
     batch = records.ingest_review_files(spark, sf001, out_path=f"{scratch}/batch-ingest")
     assert rows_of(streamed) == rows_of(batch)
-    quarantined = spark.read.parquet(f"{out}/quarantine")
+    quarantined = records.read_ingested(spark, f"{out}/routed", records.QUARANTINED)
     assert rows_of(quarantined) == rows_of(records.malformed_lines(spark, sf001))
 
 
