@@ -53,3 +53,13 @@ def test_per_file_limit_is_applied_before_the_shuffle(spark, sf001):
 def test_python_only_in_network_scoring(spark, sf001):
     assert "ArrowEvalPython" in _plan(scoring.predict(spark, sf001))
     assert _plan(scoring.accuracy_by_model(spark, sf001)).count("ArrowEvalPython") == 1
+
+
+def test_trial_store_lookup_reads_only_the_runs_appended(spark, sf001, scratch):
+    from starling.operators import tuning as TU
+    from starling.sources.tables import read_table
+    trials = read_table(spark, sf001, "tuning_trials").select(*TU.TRIAL_COLUMNS)
+    store = f"{scratch}/store"
+    TU.append_trials(trials, store)
+    plan = _plan(TU.unstored_trials(trials.where("run_name = 'model_run'"), store))
+    assert "dynamicpruningexpression(run_name" in plan
