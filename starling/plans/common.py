@@ -17,10 +17,12 @@ CLEANED_COLUMNS = ["review_id", "split", "stars", "feat_review_body"]
 
 
 def reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_small_input(read_table(spark, tables_dir, REVIEWS), ["review_id"])
+    # review_id repeats (copies, re-crawls), so rows are spread round-robin.
+    return spread_small_input(read_table(spark, tables_dir, REVIEWS))
 
 
 def review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # A landed line is identified by its file and line number.
     return spread_small_input(read_table(spark, tables_dir, LINES), ["file_name", "line_no"])
 
 
