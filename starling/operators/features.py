@@ -104,27 +104,21 @@ def document_frequency(tf: DataFrame, num_features: int, tf_col: str = TF,
     """``bucket``, ``doc_freq`` and ``idf`` for every bucket ``0..num_features-1``.
 
     ``idf = ln((m + 1) / (doc_freq + 1))`` where ``doc_freq >= min_doc_freq``,
-    else 0, with ``m`` the number of rows. One pass over the rows: each row
-    contributes its buckets plus a marker bucket ``-1``, so a single grouped
-    count yields every document frequency and ``m``; map-side partial counts
-    keep hot buckets cheap. Only the ``num_features + 1`` counts are combined
-    afterwards.
+    else 0, with ``m`` the number of rows. Spark ML's IDF fit computes it in
+    one pass (per-partition document-frequency vectors, tree-aggregated); it
+    is fitted without a threshold so that every bucket's true frequency is
+    reported, and weights under the threshold are then zeroed. The weights are
+    therefore exactly those ``IDF(minDocFreq=min_doc_freq)`` applies to the
+    features. Only the fitted vectors (``num_features`` values, model state)
+    reach the driver.
     """
-    buckets = F.concat(F.array(F.lit(-1)), F.unwrap_udt(F.col(tf_col)).getField("indices"))
-    counted = tf.select(F.explode(buckets).alias("bucket")).groupBy("bucket").agg(F.count("*").alias("doc_freq"))
-    spark = tf.sparkSession
-    every = spark.range(-1, num_features).select(F.col("id").cast("int").alias("bucket"))
-    full = every.join(counted, "bucket", "left").fillna(0, ["doc_freq"])
-    docs = F.max(F.when(F.col("bucket") == -1, F.col("doc_freq"))).over(Window.partitionBy())
-    idf = F.when(
-        F.col("doc_freq") >= min_doc_freq,
-        F.log((F.col("m") + 1).cast("double") / (F.col("doc_freq") + 1).cast("double")),
-    ).otherwise(F.lit(0.0))
-    return (
-        full.withColumn("m", docs)
-        .where(F.col("bucket") >= 0)
-        .select("bucket", F.col("doc_freq").cast("long").alias("doc_freq"), idf.alias("idf"))
-    )
+    model = IDF(inputCol=tf_col, outputCol="__idf", minDocFreq=0).fit(tf.select(tf_col))
+    freqs, weights = model.docFreq, model.idf.toArray()
+    rows = [
+        (bucket, int(freqs[bucket]), float(weights[bucket]) if freqs[bucket] >= min_doc_freq else 0.0)
+        for bucket in range(num_features)
+    ]
+    return tf.sparkSession.createDataFrame(rows, "bucket int, doc_freq bigint, idf double")
 
 
 def term_document_frequency(cleaned: DataFrame, words: str = WORDS) -> DataFrame:

@@ -75,8 +75,7 @@ def test_idf_fit_matches_spark_ml(spark, sf001):
     model = X.fit_tfidf(train.select("words"), n).stages[1]
     got = [r.idf for r in fitted.orderBy("bucket").collect()]
     assert len(got) == n
-    for a, b in zip(got, model.idf.toArray()):
-        assert math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-15)
+    assert got == list(model.idf.toArray())
 
 
 def test_vectorized_test_rows_use_training_width_and_idf(spark, sf001):
