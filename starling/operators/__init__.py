@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, features, training, scoring, search and datasets."""

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.functions.text import usable_stop_words
+from starling.functions.text import DEFAULT_ENGLISH_STOP_WORDS, usable_stop_words
+from starling.sources.parquet import path_exists
+
+log = logging.getLogger(__name__)
 
 # A stop list is small by nature; anything larger is a wrong table or filter,
 # and it would be embedded in every cleaning expression.
@@ -67,4 +72,15 @@ def spread_small_input(df: DataFrame, unique_keys: list[str] | None = None) -> D
 def read_stop_words(
     spark: SparkSession, tables_dir: str, lang: str = "en", keep_words: tuple[str, ...] = ()
 ) -> list[str]:
+    """The stop list from ``<tables_dir>/stop_words.parquet``.
+
+    Without that table, English falls back to the built-in list (with a
+    warning); other languages have no built-in list.
+    """
+    path = table_path(tables_dir, "stop_words")
+    if not path_exists(spark, path):
+        if lang != "en":
+            raise FileNotFoundError(f"no stop-word table at {path}")
+        log.warning("no stop-word table at %s; using the built-in English list", path)
+        return usable_stop_words(DEFAULT_ENGLISH_STOP_WORDS, keep_words)
     return load_stop_words(read_table(spark, tables_dir, "stop_words"), lang, keep_words)

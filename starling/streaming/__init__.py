@@ -1,0 +1 @@
+"""Streaming jobs over files as they land."""

@@ -167,3 +167,9 @@ def test_union_of_split_frames_keeps_duplicates(spark):
     test = spark.createDataFrame([("5", "a")], "stars string, review_id string")
     rows = sorted(tuple(r) for r in D.stack_tagged({"train": train, "test": test}).collect())
     assert rows == [("a", "5", "test"), ("a", "5", "train"), ("a", "5", "train")]
+
+
+def test_built_in_stop_list_covers_the_table(spark, sf001, scratch):
+    table = set(read_stop_words(spark, sf001))
+    built_in = set(read_stop_words(spark, scratch))
+    assert table <= built_in and len(built_in) == len(T.DEFAULT_ENGLISH_STOP_WORDS) == 153
