@@ -141,3 +141,21 @@ def test_accuracy_in_several_passes_equals_one_pass(spark, sf001):
     one = {r.model_id: (r.scored_rows, r.accuracy) for r in NW.accuracy_by_network(test, nets).collect()}
     several = {r.model_id: (r.scored_rows, r.accuracy) for r in NW.accuracy_by_network(test, nets, per_pass=4).collect()}
     assert one == several and len(one) == len(nets)
+
+
+def test_written_predictions_agree_with_scoring(spark, sf001, scratch):
+    net = plans.stored_network(spark, sf001, plans.SCORING_MODEL)
+    written = plans.sink_predictions(spark, sf001, out_path=f"{scratch}/p").collect()
+    test = common.cleaned_split(spark, sf001, "test").where(F.col("stars").isin(list(net.label_values)))
+    scored = NW.score(test, net, ["review_id", "stars"]).collect()
+    # A review id can repeat with other stars (re-crawls), so whole rows are compared as multisets.
+    from collections import Counter
+
+    def key(review_id, prediction, label, probability):
+        return review_id, prediction, label, tuple(round(p, 12) for p in probability)
+
+    got = Counter(key(r.review_id, r.prediction, r.label, [float(x) for x in r.probability[1:-1].split(",")])
+                  for r in written)
+    want = Counter(key(r.review_id, r.prediction, float(net.label_values.index(r.stars)), r.probability)
+                   for r in scored)
+    assert got == want

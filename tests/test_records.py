@@ -127,3 +127,28 @@ def test_ingest_routes_every_line_once(spark, sf001, scratch):
     assert kept.count() > 0
     plan = plans.route_lines(plans.review_lines(spark, sf001), plans.stop_list(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 1 and plan.count("regexp_replace(replace") == 1
+
+
+_groups = st.lists(
+    st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b", None]), st.integers(0, 50), st.sampled_from(["1", "2", None])),
+    min_size=1, max_size=60, unique_by=lambda t: (t[0], t[1]),
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(_groups, st.integers(1, 5))
+def test_group_limits_against_brute_force(spark_session_for_properties, rows, n):
+    # Made-up records with a hot file (half the rows) and null keys.
+    spark = spark_session_for_properties
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, stars string").repartition(3)
+    got = sorted(map(tuple, D.first_per_group(df, ["file_name"], "line_no", n).collect()), key=str)
+    want = []
+    for f in {r[0] for r in rows}:
+        want += sorted((r for r in rows if r[0] == f), key=lambda r: r[1])[:n]
+    assert got == sorted(want, key=str)
+    firsts = {(r.file_name, r.stars): r.line_no
+              for r in D.first_row_per_value(df, ["file_name", "stars"], "line_no", []).collect()}
+    expected = {}
+    for f, line, stars in rows:
+        expected[(f, stars)] = min(line, expected.get((f, stars), line))
+    assert firsts == expected
