@@ -40,7 +40,7 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     """A small copy of the tables with nulls, repeated rows and repeated keys."""
-    path = data_root().parent / "odd" if not (data_root() / "odd").exists() else data_root() / "odd"
+    path = data_root() / "odd"
     if not path.exists():
         pytest.skip("no odd-rows tables next to the test data")
     return str(path)
