@@ -85,12 +85,25 @@ def latest_counts(spark: SparkSession, out: str, columns: Sequence[str]) -> Data
     return snapshots.where(F.col("epoch") == newest).select(*columns)
 
 
+COUNT_STATE_PARTITIONS = 8
+
+
 def stream_count_rows(spark: SparkSession, tables_dir: str, source_path: str | None = None,
-                      out_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running review counts per split and language, resumed from the checkpoint."""
+                      out_path: str | None = None, max_files_per_trigger: int | None = None,
+                      state_partitions: int = COUNT_STATE_PARTITIONS) -> DataFrame:
+    """Running review counts per split and language, resumed from the checkpoint.
+
+    The groups are few, so the state lives in ``state_partitions`` partitions
+    (fixed by the checkpoint at the first run) rather than the session's
+    shuffle setting; the stream runs in a session of its own for that, sharing
+    the caller's Spark context. Counts are partially aggregated before the
+    shuffle, so a hot split or language stays cheap.
+    """
     src = source_path or table_path(tables_dir, REVIEWS)
     out = out_path or job_path(spark, "stream_counts", src)
-    stream = file_stream(spark, src, max_files_per_trigger).select("split", "language")
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    stream = file_stream(session, src, max_files_per_trigger).select("split", "language")
     _run([running_counts(stream, ["split", "language"], out)])
     return latest_counts(spark, out, ["split", "language", "rows"])
 
