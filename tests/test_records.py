@@ -53,6 +53,9 @@ def test_read_jsonl_files_from_disk(spark, scratch):
     df = J.read_jsonl_files(spark, path)
     statuses = sorted(r.status for r in df.collect())
     assert statuses == ["malformed", "malformed", "ok", "ok"]
+    inferred = J.read_jsonl_files(spark, path, fields=None)
+    assert "helpful_votes" in inferred.columns and "review_id" in inferred.columns
+    assert sorted(r.status for r in inferred.collect()) == statuses
 
 
 def test_first_per_group_against_brute_force(spark):
