@@ -28,7 +28,7 @@ from starling.operators.cleaning import clean_reviews
 from starling.plans.common import LINES, REVIEWS, stop_list
 from starling.plans.records import read_ingested, route_lines
 from starling.plans.scoring import SCORED_COLUMNS, SCORING_MODEL, score_reviews, stored_network
-from starling.sources.parquet import is_directory, job_path, read_parquet, write_parquet
+from starling.sources.parquet import is_directory, job_path, path_exists, read_parquet, write_parquet
 from starling.sources.tables import table_path
 
 
@@ -79,7 +79,10 @@ def running_counts(stream: DataFrame, group_cols: Sequence[str], out: str) -> St
     )
 
 
-def latest_counts(spark: SparkSession, out: str, columns: Sequence[str]) -> DataFrame:
+def latest_counts(spark: SparkSession, out: str, columns: Sequence[str], schema: str) -> DataFrame:
+    """The newest epoch's complete count table (empty before the first batch)."""
+    if not path_exists(spark, f"{out}/snapshots"):
+        return spark.createDataFrame([], schema)
     snapshots = spark.read.parquet(f"{out}/snapshots")
     newest = snapshots.agg(F.max("epoch")).first()[0]
     return snapshots.where(F.col("epoch") == newest).select(*columns)
@@ -105,7 +108,7 @@ def stream_count_rows(spark: SparkSession, tables_dir: str, source_path: str | N
     session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     stream = file_stream(session, src, max_files_per_trigger).select("split", "language")
     _run([running_counts(stream, ["split", "language"], out)])
-    return latest_counts(spark, out, ["split", "language", "rows"])
+    return latest_counts(spark, out, ["split", "language", "rows"], "split string, language string, rows bigint")
 
 
 def stream_ingest_reviews(spark: SparkSession, tables_dir: str, source_path: str | None = None,

@@ -65,3 +65,9 @@ def test_single_file_tables_stream_from_their_folder(spark, sf001):
     counts = jobs.stream_count_rows(spark, sf001)
     batch = text_plans.reviews(spark, sf001).groupBy("split", "language").count()
     assert rows_of(counts) == rows_of(batch)
+
+
+def test_counts_are_empty_before_the_first_batch(spark, scratch):
+    out = jobs.latest_counts(spark, f"{scratch}/nothing", ["split", "language", "rows"],
+                             "split string, language string, rows bigint")
+    assert out.count() == 0 and out.columns == ["split", "language", "rows"]
