@@ -137,12 +137,36 @@ def _softmax(z: np.ndarray) -> np.ndarray:
 
 
 def _first_layer(indices: Sequence, counts: Sequence, idf: np.ndarray, w: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``x @ W + b`` for sparse rows ``x[idx] = count * idf[idx]``."""
-    n, width = len(indices), w.shape[1]
+    """``x @ W + b`` for sparse rows ``x[idx] = count * idf[idx]`` (indices unique per row).
+
+    Narrow inputs are expanded to dense slices of rows and multiplied with
+    one BLAS product; inputs too wide for that gather the weight rows each
+    entry selects and sum them per row. Either way the temporary arrays stay
+    within a fixed budget per slice.
+    """
+    n, n_in, width = len(indices), w.shape[0], w.shape[1]
     out = np.tile(b, (n, 1))
     lengths = np.fromiter((0 if a is None else len(a) for a in indices), dtype=np.int64, count=n)
     if lengths.sum() == 0:
         return out
+
+    def flat(rows: range | list[int]) -> tuple[np.ndarray, np.ndarray]:
+        idx = np.concatenate([np.asarray(indices[r], dtype=np.int64) for r in rows if lengths[r] > 0])
+        val = np.concatenate([np.asarray(counts[r], dtype=np.float64) for r in rows if lengths[r] > 0])
+        return idx, val * idf[idx]
+
+    dense_rows = _SLICE_BUDGET // n_in
+    if dense_rows >= 64:
+        for start in range(0, n, dense_rows):
+            stop = min(n, start + dense_rows)
+            if lengths[start:stop].sum() == 0:
+                continue
+            idx, val = flat(range(start, stop))
+            x = np.zeros((stop - start, n_in))
+            x[np.repeat(np.arange(stop - start), lengths[start:stop]), idx] = val
+            out[start:stop] += x @ w
+        return out
+
     per_slice = max(1, _SLICE_BUDGET // max(1, width))
     start = 0
     while start < n:
@@ -151,8 +175,7 @@ def _first_layer(indices: Sequence, counts: Sequence, idf: np.ndarray, w: np.nda
         stop = start + max(1, int(np.searchsorted(cum, per_slice, side="right")))
         rows = [r for r in range(start, stop) if lengths[r] > 0]
         if rows:
-            idx = np.concatenate([np.asarray(indices[r], dtype=np.int64) for r in rows])
-            val = np.concatenate([np.asarray(counts[r], dtype=np.float64) for r in rows]) * idf[idx]
+            idx, val = flat(rows)
             offsets = np.concatenate(([0], np.cumsum(lengths[rows])[:-1]))
             out[rows] += np.add.reduceat(val[:, None] * w[idx], offsets, axis=0)
         start = stop
