@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -47,15 +48,33 @@ def union_splits(
     return kept.select(*columns, F.col(split_col).alias(tag_col))
 
 
-def first_per_group(df: DataFrame, group_cols: Sequence[str], order_col: str, n: int) -> DataFrame:
+# Above this many input partitions the per-group limit runs as a two-level tree.
+TREE_MIN_PARTITIONS = 1024
+
+
+def _limit_per_group(df: DataFrame, group_cols: Sequence[str], order_col: str, n: int) -> DataFrame:
+    order = Window.partitionBy(*group_cols).orderBy(F.col(order_col).asc())
+    return df.withColumn("__rank", F.row_number().over(order)).where(F.col("__rank") <= n).drop("__rank")
+
+
+def first_per_group(df: DataFrame, group_cols: Sequence[str], order_col: str, n: int,
+                    tree_min_partitions: int = TREE_MIN_PARTITIONS) -> DataFrame:
     """Rows with the ``n`` smallest ``order_col`` per group.
 
     ``row_number() <= n`` lets Spark insert a partial per-group limit before
-    the shuffle (``WindowGroupLimit``), so a group holding a large share of
-    the rows sends at most ``n`` rows per map task, not all of them.
+    the shuffle (``WindowGroupLimit``), so each map task sends at most ``n``
+    rows of a group. A group spread over M map tasks (one file holding a
+    third of all lines) would still send M x n rows to one reducer, so with
+    more than ``tree_min_partitions`` input partitions the limit first runs
+    within groups of about sqrt(M) input partitions and then per group: no
+    reducer receives more than about sqrt(M) x n rows of one group.
     """
-    order = Window.partitionBy(*group_cols).orderBy(F.col(order_col).asc())
-    return df.withColumn("__rank", F.row_number().over(order)).where(F.col("__rank") <= n).drop("__rank")
+    partitions = df.rdd.getNumPartitions()
+    if partitions > tree_min_partitions:
+        fan_in = math.isqrt(partitions - 1) + 1
+        tagged = df.withColumn("__tree", F.spark_partition_id() % fan_in)
+        df = _limit_per_group(tagged, [*group_cols, "__tree"], order_col, n).drop("__tree")
+    return _limit_per_group(df, group_cols, order_col, n)
 
 
 def first_row_per_value(df: DataFrame, group_cols: Sequence[str], order_col: str,

@@ -144,11 +144,12 @@ def test_group_limits_against_brute_force(spark_session_for_properties, rows, n)
     # Made-up records with a hot file (half the rows) and null keys.
     spark = spark_session_for_properties
     df = spark.createDataFrame(rows, "file_name string, line_no bigint, stars string").repartition(3)
-    got = sorted(map(tuple, D.first_per_group(df, ["file_name"], "line_no", n).collect()), key=str)
     want = []
     for f in {r[0] for r in rows}:
         want += sorted((r for r in rows if r[0] == f), key=lambda r: r[1])[:n]
-    assert got == sorted(want, key=str)
+    for tree_min in (1024, 1):  # one level, and the two-level tree forced
+        limited = D.first_per_group(df, ["file_name"], "line_no", n, tree_min_partitions=tree_min)
+        assert sorted(map(tuple, limited.collect()), key=str) == sorted(want, key=str)
     firsts = {(r.file_name, r.stars): r.line_no
               for r in D.first_row_per_value(df, ["file_name", "stars"], "line_no", []).collect()}
     expected = {}
