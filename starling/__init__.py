@@ -5,4 +5,6 @@
 ``sources``    Tables, JSON-lines parsing with a quarantine, Parquet sinks and shared folders.
 ``plans``      Jobs of the form ``(spark, tables_dir) -> DataFrame`` built from the operators.
 ``streaming``  Structured Streaming jobs with checkpoints and exactly-once sinks.
+
+``python -m starling MODULE.FUNCTION TABLES_DIR`` runs one job from the command line.
 """
