@@ -7,7 +7,8 @@
 The job is named by its module under ``starling`` and its function; it is
 called as ``job(spark, tables_dir, **params)``. The session is the one the
 launcher configured (master, memory, ``spark.checkpoint.dir``). With ``--out``
-the result is written as Parquet, replacing earlier output; otherwise the
+the result is written as Parquet, as a new run folder under that path (the
+newest complete run is the current table; nothing is deleted); otherwise the
 first ``--show`` rows are printed.
 """
 
@@ -19,6 +20,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from starling.sources.parquet import publish
+
 
 def _value(text: str):
     for convert in (int, float):
@@ -44,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m starling", description="Run one starling job.")
     parser.add_argument("job", help="module.function under starling, such as plans.text.clean_text")
     parser.add_argument("tables_dir", help="folder holding the <name>.parquet tables")
-    parser.add_argument("--out", help="write the result here as Parquet, replacing earlier output")
+    parser.add_argument("--out", help="write the result as a new run folder under this path")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--param", action="append", default=[], metavar="KEY=VALUE",
                         help="keyword argument for the job; repeatable")
@@ -54,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"starling {args.job}").getOrCreate()
     result = job(spark, args.tables_dir, **{k: _value(v) for k, v in params.items()})
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        print(publish(result, args.out))
     else:
         result.show(args.show, truncate=False)
 

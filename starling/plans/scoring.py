@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starling.operators import network as NW
 from starling.plans.common import ARTIFACTS, CLEANED_REVIEWS_SQL, cleaned, cleaned_split
 from starling.plans.features import TERM_HASHES_SQL
-from starling.sources.parquet import job_path, write_and_read
+from starling.sources.parquet import job_path, publish_and_read
 from starling.sources.tables import read_table, table_path
 
 SCORING_MODEL = "mlp-small-64-v1"
@@ -88,16 +88,19 @@ def score_reviews(reviews: DataFrame, net: NW.Network) -> DataFrame:
 
 def score_with_saved_model(spark: SparkSession, tables_dir: str, model_id: str = SCORING_MODEL,
                            out_path: str | None = None) -> DataFrame:
-    """Score every cleaned English review, write the scored table, return it read back."""
+    """Score every cleaned English review, write the scored table as a new run, return it read back."""
     net = stored_network(spark, tables_dir, model_id)
     scored = score_reviews(cleaned(spark, tables_dir), net)
     path = out_path or job_path(spark, "scored_reviews", table_path(tables_dir, ARTIFACTS), model_id)
-    return write_and_read(scored, path)
+    return publish_and_read(scored, path)
 
 
 def sink_predictions(spark: SparkSession, tables_dir: str, model_id: str = SCORING_MODEL,
                      out_path: str | None = None) -> DataFrame:
-    """Write test predictions as ``review_id, prediction, label, probability`` text, replacing earlier output."""
+    """Write test predictions as ``review_id, prediction, label, probability`` text.
+
+    Each run is a new version under the output path, which replaces the
+    earlier output for readers (see ``sources.parquet``)."""
     scored, net = _scored_test(spark, tables_dir, model_id)
     labels = F.array(*[F.lit(v) for v in net.label_values])
     out = scored.select(
@@ -107,7 +110,7 @@ def sink_predictions(spark: SparkSession, tables_dir: str, model_id: str = SCORI
         NW.probability_text(F.col("probability")).alias("probability"),
     )
     path = out_path or job_path(spark, "predictions", table_path(tables_dir, ARTIFACTS), model_id)
-    return write_and_read(out, path)
+    return publish_and_read(out, path)
 
 
 # Reference SQL (DuckDB dialect, tables as views by name).

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starling.operators.cleaning import FEATURE_TEXT
 from starling.plans.common import CLEANED_COLUMNS, CLEANED_REVIEWS_SQL, REVIEWS, cleaned, reviews
-from starling.sources.parquet import job_path, read_parquet, reuse_or_write, write_parquet
+from starling.sources.parquet import job_path, publish_and_read, reuse_or_publish
 from starling.sources.tables import table_path
 
 
@@ -15,16 +15,15 @@ def sink_cleaned_parquet(spark: SparkSession, tables_dir: str, out_path: str | N
     columns = [*reviews(spark, tables_dir).columns, FEATURE_TEXT]
     kept = cleaned(spark, tables_dir).select(*columns)
     path = out_path or job_path(spark, "cleaned_reviews", table_path(tables_dir, REVIEWS))
-    write_parquet(kept, path, partition_by=["split"])
-    return read_parquet(spark, path, columns, schema=kept.schema)
+    return publish_and_read(kept, path, partition_by=["split"])
 
 
 def reuse_cleaned_parquet(spark: SparkSession, tables_dir: str, path: str | None = None,
                           reuse: bool = True) -> DataFrame:
-    """Cleaned reviews, read from a complete stored table when allowed, else cleaned and stored."""
+    """Cleaned reviews, read from the newest complete stored run when allowed, else cleaned and stored."""
     kept = cleaned(spark, tables_dir).select(*CLEANED_COLUMNS)
     target = path or job_path(spark, "reusable_cleaned", table_path(tables_dir, REVIEWS))
-    return reuse_or_write(kept, target, reuse)
+    return reuse_or_publish(kept, target, reuse)
 
 
 # Reference SQL (DuckDB dialect, tables as views by name).

@@ -9,8 +9,10 @@ partial output is never reused.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import tempfile
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,8 +74,8 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as Parquet; ``overwrite`` replaces any earlier table."""
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as Parquet at ``path`` (by default a path that must not exist yet)."""
     writer = df.write.mode(mode).options(**_WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -88,19 +90,57 @@ def read_parquet(spark: SparkSession, path: str, columns: Sequence[str] | None =
     return df.select(*(columns or (schema.names if schema is not None else df.columns)))
 
 
-def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                   columns: Sequence[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return it read back."""
-    write_parquet(df, path, "overwrite", partition_by)
-    return read_parquet(df.sparkSession, path, columns or df.columns, schema=df.schema)
+# Outputs are versioned: each run writes a new ``run-<UTC time>-<id>`` folder
+# under the output path, and the newest folder whose write completed is the
+# table. A new run so replaces the earlier output for every reader without
+# deleting anything; a stopped write is never read. Old runs are left for the
+# storage's own retention.
+RUN_PREFIX = "run-"
 
 
-def reuse_or_write(df: DataFrame, path: str, reuse: bool = True, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Read the complete table at ``path`` if ``reuse``; otherwise write ``df`` there first.
+def new_run_folder(base: str) -> str:
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    return f"{base.rstrip('/')}/{RUN_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
 
-    A table without its completion marker (a stopped write) is rewritten, not read.
+
+def run_folders(spark: SparkSession, base: str) -> list[str]:
+    """Run folders under ``base``, oldest first."""
+    p, fs = _hadoop_path(spark, base)
+    if not fs.exists(p):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+    return [f"{base.rstrip('/')}/{n}" for n in sorted(names) if n.startswith(RUN_PREFIX)]
+
+
+def latest_complete_run(spark: SparkSession, base: str, marker: str = SUCCESS_MARKER) -> str | None:
+    """The newest run folder under ``base`` that holds ``marker``, if any."""
+    for folder in reversed(run_folders(spark, base)):
+        if path_exists(spark, f"{folder}/{marker}"):
+            return folder
+    return None
+
+
+def publish(df: DataFrame, base: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as a new run under ``base``; returns the run folder."""
+    folder = new_run_folder(base)
+    write_parquet(df, folder, "errorifexists", partition_by)
+    return folder
+
+
+def publish_and_read(df: DataFrame, base: str, partition_by: Sequence[str] = (),
+                     columns: Sequence[str] | None = None) -> DataFrame:
+    """Publish ``df`` as the newest run under ``base`` and return it read back."""
+    folder = publish(df, base, partition_by)
+    return read_parquet(df.sparkSession, folder, columns or df.columns, schema=df.schema)
+
+
+def reuse_or_publish(df: DataFrame, base: str, reuse: bool = True, partition_by: Sequence[str] = ()) -> DataFrame:
+    """The newest complete run under ``base`` if ``reuse``; otherwise ``df`` published first.
+
+    A run without its completion marker (a stopped write) is never reused.
     """
     spark = df.sparkSession
-    if not (reuse and is_complete(spark, path)):
-        write_parquet(df, path, "overwrite", partition_by)
-    return read_parquet(spark, path, df.columns, schema=df.schema)
+    folder = latest_complete_run(spark, base) if reuse else None
+    if folder is None:
+        folder = publish(df, base, partition_by)
+    return read_parquet(spark, folder, df.columns, schema=df.schema)

@@ -8,8 +8,9 @@ that is exactly-once across restarts:
   metadata log lists only committed files, so a restarted query neither loses
   nor repeats rows;
 * running counts keep their state in the checkpoint and each micro-batch
-  writes the complete count table under its own epoch number, replacing any
-  earlier attempt at that epoch; readers take the newest epoch.
+  writes the complete count table under its epoch number, in a folder of its
+  own per attempt; a replayed epoch recomputes the same table from the same
+  offsets, and readers take one complete attempt of the newest epoch.
 
 No watermark is set, so late rows are counted and scored like any other.
 Runs use ``availableNow`` triggers: each run processes what has landed and
@@ -18,6 +19,7 @@ stops, and a later run resumes from the checkpoint.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,11 +66,11 @@ def append_parquet(df: DataFrame, path: str, checkpoint: str, partition_by: Sequ
 
 
 def running_counts(stream: DataFrame, group_cols: Sequence[str], out: str) -> StreamingQuery:
-    """Stateful counts per group; each epoch writes the complete table to ``out/epoch=N``."""
+    """Stateful counts per group; each epoch writes the complete table under ``out/snapshots/epoch=N``."""
     counts = stream.groupBy(*group_cols).agg(F.count("*").alias("rows"))
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        write_parquet(batch, f"{out}/snapshots/epoch={epoch_id}")
+        write_parquet(batch, f"{out}/snapshots/epoch={epoch_id}/attempt=a{uuid.uuid4().hex}")
 
     return (
         counts.writeStream.outputMode("complete")
@@ -84,8 +86,8 @@ def latest_counts(spark: SparkSession, out: str, columns: Sequence[str], schema:
     if not path_exists(spark, f"{out}/snapshots"):
         return spark.createDataFrame([], schema)
     snapshots = spark.read.parquet(f"{out}/snapshots")
-    newest = snapshots.agg(F.max("epoch")).first()[0]
-    return snapshots.where(F.col("epoch") == newest).select(*columns)
+    newest = snapshots.agg(F.max(F.struct("epoch", "attempt"))).first()[0]
+    return snapshots.where((F.col("epoch") == newest["epoch"]) & (F.col("attempt") == newest["attempt"])).select(*columns)
 
 
 COUNT_STATE_PARTITIONS = 8

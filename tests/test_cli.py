@@ -11,8 +11,9 @@ def test_resolves_jobs_by_module_and_function():
 
 
 def test_runs_a_job_and_writes_parquet(spark, sf001, scratch):
+    from starling.sources.parquet import latest_complete_run
     main(["plans.features.hashing_tf", sf001, "--param", "num_features=64", "--out", f"{scratch}/tf"])
-    written = spark.read.parquet(f"{scratch}/tf")
+    written = spark.read.parquet(latest_complete_run(spark, f"{scratch}/tf"))
     assert written.columns == ["review_id", "split", "bucket", "count"]
     assert written.agg({"bucket": "max"}).first()[0] < 64
 

@@ -120,9 +120,10 @@ def spark_session_for_properties(spark):
 
 
 def test_ingest_routes_every_line_once(spark, sf001, scratch):
-    base = f"{scratch}/ingest"
-    kept = plans.ingest_review_files(spark, sf001, out_path=base)
     import os
+    from starling.sources.parquet import latest_complete_run
+    kept = plans.ingest_review_files(spark, sf001, out_path=f"{scratch}/ingest")
+    base = latest_complete_run(spark, f"{scratch}/ingest")
     assert sorted(os.listdir(base))[-2:] == ["status=kept", "status=malformed"]
     assert all(d.startswith("split=") for d in os.listdir(f"{base}/status=kept"))
     quarantine = plans.read_ingested(spark, base, plans.QUARANTINED)
