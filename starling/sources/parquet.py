@@ -2,9 +2,11 @@
 
 Jobs write under the session's checkpoint folder (``spark.checkpoint.dir`` or
 ``SparkContext.setCheckpointDir``), which on a cluster is storage every
-executor shares. A written table counts as complete only when the writer's
+executor shares. Outputs are versioned: each run writes a new run folder and
+the newest complete one is the table, so nothing is ever overwritten or
+deleted. A written table counts as complete only when the writer's
 ``_SUCCESS`` marker exists; a job stopped mid-write leaves no marker, so its
-partial output is never reused.
+partial output is never read or reused.
 """
 
 from __future__ import annotations
