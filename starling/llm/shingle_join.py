@@ -63,7 +63,9 @@ def described(docs: DataFrame, id_col: str, text_col: str, size: int, percent: i
     """Each document's number of shingles, a signature of their set, and its prefixes in three orders."""
     classes = frequency_classes(docs, text_col, size)
     id_type = docs.schema[id_col].dataType.simpleString()
-    lists = [f"{name} array<{kind}>" for name, kind in (("keys", "long"), ("second", "long"), ("third", "long"))]
+    lists = [f"{name} array<{kind}>" for name, kind in (("keys", "long"), ("second", "int"), ("third", "int"))]
+
+    kinds = (np.int64, np.int32, np.int32)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,11 +80,12 @@ def described(docs: DataFrame, id_col: str, text_col: str, size: int, percent: i
                     key = rank | mix(shingles, 10 + order) >> np.uint64(5)
                     key = np.partition(key, length - 1)[:length] if length < n else key
                     # Filters make do with 32 bits; a few shingles that look equal only let more pairs pass.
-                    prefix.append(key if order == 0 else np.unique(key >> np.uint64(31)))
+                    prefix.append(key.view(np.int64) if order == 0 else
+                                  ((np.unique(key >> np.uint64(32))).astype(np.int64) - (1 << 31)).astype(np.int32))
             signature = np.array(signatures, np.uint64).reshape(-1, 2).view(np.int64)
             ragged = [pa.ListArray.from_arrays(
                 pa.array(np.concatenate([[0], np.cumsum(list(map(len, p)))]), pa.int32()),
-                pa.array(np.concatenate([*p, np.zeros(0, np.uint64)]).view(np.int64))) for p in prefixes]
+                pa.array(np.concatenate(p) if p else np.zeros(0, kind))) for p, kind in zip(prefixes, kinds, strict=True)]
             yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64()), pa.array(signature[:, 0]),
                                    pa.array(signature[:, 1]), *ragged],
                                   ["id", "n", "one", "two", "keys", "second", "third"])
@@ -206,7 +209,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Documents that share a key, then those among them that pass the other orders' filters.
     keyed = firsts.select("id", "n", F.explode("keys").alias("key"))
-    cells = in_blocks(keyed.withColumn("_none", F.lit(0)), "key", "_none").select("id", "_cell")
+    cells = in_blocks(keyed.withColumn("_none", F.lit(0)), "key", "_none")
+    # Similar documents share many keys, so most cells repeat another one's documents.
+    together = cells.groupBy("_cell").agg(F.sort_array(F.collect_set("id")).alias("ids")).select("ids").distinct()
+    cells = together.select(F.xxhash64("ids").alias("_cell"), F.explode("ids").alias("id"))
     cells = cells.join(firsts.select("id", "n", "second", "third"), "id")
     gathered = cells.groupBy("_cell").agg(F.collect_list(F.struct("id", "n", "second", "third")).alias("members"))
     links = f"a {id_type}, b {id_type}"
