@@ -24,20 +24,22 @@ LEAST_CONSTANT_SHARE = 0.7
 _ROW = ["_id", "_text"]
 
 
-def _words(line: Column) -> Column:
-    """The line's words; those with a digit become ``<*>``."""
-    with_variables = F.when(
-        line.rlike("[0-9]"), F.regexp_replace(line, r"(?<![^\x20\t-\r])[^\x20\t-\r0-9]*+[0-9][^\x20\t-\r]*+", "<*>")
-    ).otherwise(line)
-    return F.split(F.regexp_replace(with_variables, r"^[\x20\t-\r]++|[\x20\t-\r]++$", ""), r"[\x20\t-\r]++")
+def _normal(line: Column) -> Column:
+    """The line with single blanks between its words, and ``<*>`` for words with a digit."""
+    line = F.trim(line, F.lit(" \t\r\x0b\x0c"))
+    uneven = line.contains("  ") | line.contains("\t") | line.contains("\r")
+    line = F.when(uneven, F.regexp_replace(line, r"[\x20\t-\r]++", " ")).otherwise(line)
+    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<! )[^ 0-9]*+[0-9][^ ]*+", "<*>")).otherwise(line)
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per line with at least LEAST_WORDS words: its place, words, and leaf of the tree."""
+    """One row per line with at least LEAST_WORDS words: its place, normal form, number of words, and leaf of the tree."""
     lines = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_text"),
-                        F.posexplode(F.split(text_col, "\n")).alias("_line", "_words"))
-    words = lines.withColumn("_words", _words(F.col("_words"))).where(F.size("_words") >= LEAST_WORDS)
-    return words.withColumn("_leaf", F.xxhash64(F.size("_words"), F.slice("_words", 1, LEADING_WORDS)))
+                        F.posexplode(F.split(text_col, "\n")).alias("_line", "_normal"))
+    lines = lines.withColumn("_normal", _normal(F.col("_normal")))
+    size = F.length("_normal") - F.length(F.replace("_normal", F.lit(" "))) + 1
+    leaf = F.xxhash64("_size", F.substring_index("_normal", " ", LEADING_WORDS))
+    return lines.withColumn("_size", size).where(F.col("_size") >= LEAST_WORDS).withColumn("_leaf", leaf)
 
 
 def _recurring(lines: DataFrame, key: str, least_documents: int) -> DataFrame:
@@ -51,17 +53,16 @@ def _recurring(lines: DataFrame, key: str, least_documents: int) -> DataFrame:
 def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """Lines of recurring templates but for each template's first: ``_id``, ``_text`` (its hash), ``_line``."""
-    words = _lines(docs, id_col, text_col)
-    lines = cut_lineage(words.select(*_ROW, "_line", "_leaf", F.xxhash64("_words").alias("_template")))
+    parsed = _lines(docs, id_col, text_col).withColumn("_template", F.xxhash64("_normal"))
+    lines = cut_lineage(parsed.select(*_ROW, "_line", "_leaf", "_template"))
     same = cut_lineage(_recurring(lines, "_template", least_documents))
     found = join_small(lines, same, ["_template"])
 
     # Lines that recur only once their varying words are left out lie in leaves that many documents share.
     leaves = cut_lineage(_recurring(lines, "_leaf", least_documents).select("_leaf"))
-    others = join_small(join_small(words, leaves, ["_leaf"]).withColumn("_template", F.xxhash64("_words")),
-                        same.select("_template"), ["_template"], "left_anti")
-    placed = cut_lineage(others.select(*_ROW, "_line", "_leaf", F.size("_words").alias("_size"),
-                                       F.posexplode("_words").alias("_place", "_word")))
+    others = join_small(join_small(parsed, leaves, ["_leaf"]), same.select("_template"), ["_template"], "left_anti")
+    placed = cut_lineage(others.select(*_ROW, "_line", "_leaf", "_size",
+                                       F.posexplode(F.split("_normal", " ")).alias("_place", "_word")))
     place = ["_leaf", "_place", "_word"]
     constant = placed.where(F.col("_word") != "<*>").groupBy(*place, *_ROW).agg(F.lit(1)).groupBy(*place).count()
     constant = constant.where(F.col("count") >= least_documents).drop("count")

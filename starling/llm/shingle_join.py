@@ -128,6 +128,26 @@ def _members(batch: pa.RecordBatch) -> Iterator[pa.StructArray]:
         yield rows.slice(i, 1).flatten()
 
 
+def split_by_size(percent: int):
+    """Cut lists of documents, sorted by set size, where the next set is too large to be similar to any before it."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column(0).flatten()
+            sizes, ends = rows.field("n").to_numpy(), batch.column(0).offsets.to_numpy()
+            cut = np.ones(len(rows) + 1, bool)
+            cut[1:-1] = 100 * sizes[:-1] < percent * sizes[1:]
+            cut[ends - ends[0]] = True
+            starts = np.flatnonzero(cut)
+            lengths = np.diff(starts)
+            alone = np.repeat(lengths == 1, lengths)
+            ids = rows.field("id").filter(pa.array(~alone))
+            bounds = np.concatenate([[0], np.cumsum(lengths[lengths > 1])])
+            yield pa.record_batch([pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)], ["ids"])
+
+    return split
+
+
 def candidate_links(percent: int):
     """Components under the prefix filters of the second and third order, for cells of documents that share a key."""
 
@@ -200,6 +220,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Shingles are compared by 64-bit hashes.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
+    links = f"a {id_type}, b {id_type}"
     all_docs = cut_lineage(described(docs, id_col, text_col, size, percent))
     filled = all_docs.where(F.col("id").isNotNull() & (F.col("n") > 0))
     same = ["n", "one", "two"]
@@ -211,11 +232,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keyed = firsts.select("id", "n", F.explode("keys").alias("key"))
     cells = in_blocks(keyed.withColumn("_none", F.lit(0)), "key", "_none")
     # Similar documents share many keys, so most cells repeat another one's documents.
-    together = cells.groupBy("_cell").agg(F.sort_array(F.collect_set("id")).alias("ids")).select("ids").distinct()
+    together = cells.groupBy("_cell").agg(F.sort_array(F.collect_set(F.struct("n", "id"))).alias("rows")).select("rows")
+    together = together.mapInArrow(split_by_size(percent), f"ids array<{id_type}>").distinct()
     cells = together.select(F.xxhash64("ids").alias("_cell"), F.explode("ids").alias("id"))
     cells = cells.join(firsts.select("id", "n", "second", "third"), "id")
     gathered = cells.groupBy("_cell").agg(F.collect_list(F.struct("id", "n", "second", "third")).alias("members"))
-    links = f"a {id_type}, b {id_type}"
     families = cut_lineage(connected_components(gathered.select("members").mapInArrow(candidate_links(percent), links)))
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

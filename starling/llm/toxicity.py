@@ -21,7 +21,7 @@ from starling.llm.common import is_held_out, labelled_sample, learning_rows, rea
 from starling.llm.words import mix, slices, word_hashes
 
 PLACES_BITS = 20
-COUNT_BITS = 26
+COUNT_BITS = 25
 SAMPLE_ROWS = 8_000
 SAMPLE_BYTES = 64 << 20
 FOLDS, HELD_OUT_FOLD = 3, 1
