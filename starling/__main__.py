@@ -15,6 +15,7 @@ first ``--show`` rows are printed.
 from __future__ import annotations
 
 import argparse
+import logging
 import importlib
 from collections.abc import Sequence
 

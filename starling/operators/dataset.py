@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -48,8 +47,8 @@ def union_splits(
     return kept.select(*columns, F.col(split_col).alias(tag_col))
 
 
-# Above this many input partitions the per-group limit runs as a two-level tree.
-TREE_MIN_PARTITIONS = 1024
+# Parts that a group is limited in before it is limited as a whole.
+LIMIT_PARTS = 64
 
 
 def _limit_per_group(df: DataFrame, group_cols: Sequence[str], order_col: str, n: int) -> DataFrame:
@@ -58,23 +57,17 @@ def _limit_per_group(df: DataFrame, group_cols: Sequence[str], order_col: str, n
 
 
 def first_per_group(df: DataFrame, group_cols: Sequence[str], order_col: str, n: int,
-                    tree_min_partitions: int = TREE_MIN_PARTITIONS) -> DataFrame:
+                    parts: int = LIMIT_PARTS) -> DataFrame:
     """Rows with the ``n`` smallest ``order_col`` per group.
 
-    ``row_number() <= n`` lets Spark insert a partial per-group limit before
-    the shuffle (``WindowGroupLimit``), so each map task sends at most ``n``
-    rows of a group. A group spread over M map tasks (one file holding a
-    third of all lines) would still send M x n rows to one reducer, so with
-    more than ``tree_min_partitions`` input partitions the limit first runs
-    within groups of about sqrt(M) input partitions and then per group: no
-    reducer receives more than about sqrt(M) x n rows of one group.
+    ``row_number() <= n`` lets Spark limit each group before the shuffle
+    (``WindowGroupLimit``). A group may be spread over very many tasks, so it is
+    first limited in ``parts`` by a hash of its rows and then as a whole: the
+    last step gets at most ``parts * n`` rows of a group.
     """
-    partitions = df.rdd.getNumPartitions()
-    if partitions > tree_min_partitions:
-        fan_in = math.isqrt(partitions - 1) + 1
-        tagged = df.withColumn("__tree", F.spark_partition_id() % fan_in)
-        df = _limit_per_group(tagged, [*group_cols, "__tree"], order_col, n).drop("__tree")
-    return _limit_per_group(df, group_cols, order_col, n)
+    part = F.pmod(F.xxhash64(*group_cols, order_col), F.lit(parts))
+    limited = _limit_per_group(df.withColumn("__part", part), [*group_cols, "__part"], order_col, n)
+    return _limit_per_group(limited.drop("__part"), group_cols, order_col, n)
 
 
 def first_row_per_value(df: DataFrame, group_cols: Sequence[str], order_col: str,

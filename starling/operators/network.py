@@ -33,9 +33,9 @@ from starling.operators.features import hashing_tf
 # scoring needs no copy of this package on the executors' Python path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Networks are shipped to every task with the scoring function; this bounds
-# that payload (8 bytes per weight).
-MAX_NETWORK_WEIGHTS = 20_000_000
+# Networks are shipped to every task with the scoring function. Those that score
+# in one pass hold at most this many weights (8 bytes each), unless it is a single one.
+WEIGHTS_PER_PASS = 20_000_000
 # Upper bound on the temporary first-layer products held per batch slice.
 _SLICE_BUDGET = 4_000_000
 
@@ -114,10 +114,6 @@ def load_networks(artifacts: DataFrame, model_ids: Sequence[str] | None = None)
     if model_ids is not None:
         rows = rows.where(F.col("model_id").isin(list(model_ids)))
     cols = ["model_id", "num_features", "layers", "label_values", "idf", "weights"]
-    size = F.size("weights").cast("long")
-    total = rows.agg(F.sum(size)).first()[0] or 0
-    if total > MAX_NETWORK_WEIGHTS:
-        raise ValueError(f"selected networks hold {total} weights, over {MAX_NETWORK_WEIGHTS}")
     nets = [network_from_row(r) for r in rows.select(*cols).orderBy("model_id").collect()]
     if model_ids is not None:
         missing = set(model_ids) - {n.model_id for n in nets}
@@ -126,6 +122,19 @@ def load_networks(artifacts: DataFrame, model_ids: Sequence[str] | None = None)
     return nets
 
 
+def networks_by_pass(artifacts: DataFrame, weights_per_pass: int = WEIGHTS_PER_PASS) -> list[list[str]]:
+    """Ids of all stored networks, in groups that are small enough to score in one pass over the rows."""
+    passes: list[list[str]] = []
+    room = 0
+    for row in artifacts.select("model_id", F.size("weights").alias("size")).orderBy("model_id").collect():
+        room -= row["size"]
+        if not passes or room < 0:
+            passes.append([])
+            room = weights_per_pass - row["size"]
+        passes[-1].append(row["model_id"])
+    return passes
+
+
 def _sigmoid(z: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
         return 1.0 / (1.0 + np.exp(-z))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.operators.cleaning import clean_reviews
-from starling.sources.tables import read_stop_words, read_table, spread_small_input
+from starling.sources.tables import read_stop_words, read_table
 
 REVIEWS = "product_reviews"
 LINES = "review_lines"
@@ -17,13 +17,11 @@ CLEANED_COLUMNS = ["review_id", "split", "stars", "feat_review_body"]
 
 
 def reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # review_id repeats (copies, re-crawls), so rows are spread round-robin.
-    return spread_small_input(read_table(spark, tables_dir, REVIEWS))
+    return read_table(spark, tables_dir, REVIEWS)
 
 
 def review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # A landed line is identified by its file and line number.
-    return spread_small_input(read_table(spark, tables_dir, LINES), ["file_name", "line_no"])
+    return read_table(spark, tables_dir, LINES)
 
 
 def stop_list(spark: SparkSession, tables_dir: str, keep_words: tuple[str, ...] = ()) -> list[str]:

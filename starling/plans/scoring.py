@@ -48,10 +48,14 @@ def accuracy(spark: SparkSession, tables_dir: str, model_id: str = EVALUATION_MO
     return NW.accuracy_by_network(test, [net]).select("scored_rows", "accuracy")
 
 
-def accuracy_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test accuracy of every stored model, all scored in one pass."""
-    nets = NW.load_networks(read_table(spark, tables_dir, ARTIFACTS))
-    return NW.accuracy_by_network(cleaned_split(spark, tables_dir, "test"), nets)
+def accuracy_by_model(spark: SparkSession, tables_dir: str,
+                      weights_per_pass: int = NW.WEIGHTS_PER_PASS) -> DataFrame:
+    """Test accuracy of every stored model; as many score in one pass as ``weights_per_pass`` allows."""
+    artifacts, test = read_table(spark, tables_dir, ARTIFACTS), cleaned_split(spark, tables_dir, "test")
+    rows = []
+    for model_ids in NW.networks_by_pass(artifacts, weights_per_pass):
+        rows += NW.accuracy_by_network(test, NW.load_networks(artifacts, model_ids)).collect()
+    return spark.createDataFrame(rows, "model_id string, scored_rows bigint, accuracy double")
 
 
 def probability_to_string(spark: SparkSession, tables_dir: str, model_id: str = EVALUATION_MODEL) -> DataFrame:

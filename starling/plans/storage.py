@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starling.operators.cleaning import FEATURE_TEXT
-from starling.plans.common import CLEANED_COLUMNS, CLEANED_REVIEWS_SQL, REVIEWS, cleaned, reviews
-from starling.sources.parquet import job_path, publish_and_read, reuse_or_publish
+from starling.plans.common import CLEANED_COLUMNS, CLEANED_REVIEWS_SQL, REVIEWS, cleaned, reviews, stop_list
+from starling.sources.parquet import job_path, publish_and_read, reuse_or_publish, source_version
 from starling.sources.tables import table_path
 
 
@@ -20,9 +20,15 @@ def sink_cleaned_parquet(spark: SparkSession, tables_dir: str, out_path: str | N
 
 def reuse_cleaned_parquet(spark: SparkSession, tables_dir: str, path: str | None = None,
                           reuse: bool = True) -> DataFrame:
-    """Cleaned reviews, read from the newest complete stored run when allowed, else cleaned and stored."""
+    """Cleaned reviews, read from the newest complete stored run when allowed, else cleaned and stored.
+
+    By default a stored run serves only the review files and the stop list that
+    it was made from; at a ``path`` of the caller's own, ``reuse`` decides.
+    """
     kept = cleaned(spark, tables_dir).select(*CLEANED_COLUMNS)
-    target = path or job_path(spark, "reusable_cleaned", table_path(tables_dir, REVIEWS))
+    source = table_path(tables_dir, REVIEWS)
+    version = source_version(spark, source, stop_list(spark, tables_dir))
+    target = path or job_path(spark, "reusable_cleaned", source, version)
     return reuse_or_publish(kept, target, reuse)
 
 

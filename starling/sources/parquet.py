@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import logging
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -20,28 +21,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 SUCCESS_MARKER = "_SUCCESS"
 # Ask the output committer for the success marker, whatever the cluster default.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; jobs keep their outputs below it.
+    """The configured checkpoint folder; jobs keep their outputs below it.
 
-    On a cluster the folder must be set (``spark.checkpoint.dir``), since a
-    machine-local folder is invisible to other executors. A local-mode
-    session without one gets a fresh scratch folder, set on the session.
+    The folder is the same for every application that is given it, so a later
+    one finds what an earlier one stored. On a cluster it must be set
+    (``spark.checkpoint.dir``), since a machine-local folder is invisible to
+    other executors. A local-mode session without one gets a scratch folder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.getCheckpointDir():
+        # Spark keeps each application's checkpoints in a subfolder of the folder it was given.
+        root = sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "no checkpoint folder is set: set spark.checkpoint.dir (or call "
                 "SparkContext.setCheckpointDir) to a folder all executors share"
             )
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="starling-"))
-        root = sc.getCheckpointDir()
+        root = tempfile.mkdtemp(prefix="starling-")
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -71,6 +78,23 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def source_version(spark: SparkSession, path: str, *settings: object) -> str:
+    """A digest of the files at ``path`` (names, lengths, times) and of ``settings``.
+
+    Stored results that are reused carry it in their path, so changed input is worked on again.
+    """
+    p, fs = _hadoop_path(spark, path)
+    statuses = fs.listStatus(p) if fs.exists(p) else []
+    files = sorted((st.getPath().getName(), st.getLen(), st.getModificationTime()) for st in statuses)
+    return hashlib.sha1(repr((files, settings)).encode("utf-8")).hexdigest()[:12]
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder, sorted; none if it doesn't exist."""
+    p, fs = _hadoop_path(spark, path)
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()) if fs.exists(p) else []
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a table at ``path`` was written to the end."""
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
@@ -107,11 +131,7 @@ def new_run_folder(base: str) -> str:
 
 def run_folders(spark: SparkSession, base: str) -> list[str]:
     """Run folders under ``base``, oldest first."""
-    p, fs = _hadoop_path(spark, base)
-    if not fs.exists(p):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
-    return [f"{base.rstrip('/')}/{n}" for n in sorted(names) if n.startswith(RUN_PREFIX)]
+    return [f"{base.rstrip('/')}/{n}" for n in subfolders(spark, base) if n.startswith(RUN_PREFIX)]
 
 
 def latest_complete_run(spark: SparkSession, base: str, marker: str = SUCCESS_MARKER) -> str | None:
@@ -122,6 +142,14 @@ def latest_complete_run(spark: SparkSession, base: str, marker: str = SUCCESS_MA
     return None
 
 
+def read_latest(spark: SparkSession, base: str) -> DataFrame:
+    """The current version of a table that a job wrote under ``base``."""
+    folder = latest_complete_run(spark, base)
+    if folder is None:
+        raise FileNotFoundError(f"no complete run under {base}")
+    return spark.read.parquet(folder)
+
+
 def publish(df: DataFrame, base: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a new run under ``base``; returns the run folder."""
     folder = new_run_folder(base)
@@ -146,3 +174,9 @@ def reuse_or_publish(df: DataFrame, base: str, reuse: bool = True, partition_by:
     if folder is None:
         folder = publish(df, base, partition_by)
     return read_parquet(spark, folder, df.columns, schema=df.schema)
+
+
+def publish_figures(spark: SparkSession, base: str, **figures: float | int | str) -> None:
+    """Write a job's figures (accuracy, best widths) as a one-row table beside its output and log them."""
+    log.info("%s: %s", base, ", ".join(f"{name} {value}" for name, value in figures.items()))
+    publish(spark.createDataFrame([tuple(figures.values())], list(figures)), f"{base.rstrip('/')}/figures")

@@ -52,23 +52,6 @@ def load_stop_words(
     return usable_stop_words((r[0] for r in rows), keep_words)
 
 
-def spread_small_input(df: DataFrame, unique_keys: list[str] | None = None) -> DataFrame:
-    """Spread a batch input over all cores when it arrives in fewer partitions.
-
-    A file with one row group is read by a single task however many cores
-    there are, and cleaning is CPU-bound. Inputs that already have at least as
-    many partitions as cores (any large table) are returned unchanged, with
-    no shuffle. With ``unique_keys`` (columns that identify a row) rows are
-    hash-partitioned on them; otherwise round-robin, which stays even however
-    often one key repeats (Spark sorts before a round-robin repartition, so a
-    retried task sees the same rows).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *unique_keys) if unique_keys else df.repartition(cores)
-
-
 def read_stop_words(
     spark: SparkSession, tables_dir: str, lang: str = "en", keep_words: tuple[str, ...] = ()
 ) -> list[str]:

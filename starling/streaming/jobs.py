@@ -30,7 +30,7 @@ from starling.operators.cleaning import clean_reviews
 from starling.plans.common import LINES, REVIEWS, stop_list
 from starling.plans.records import read_ingested, route_lines
 from starling.plans.scoring import SCORED_COLUMNS, SCORING_MODEL, score_reviews, stored_network
-from starling.sources.parquet import is_directory, job_path, path_exists, read_parquet, write_parquet
+from starling.sources.parquet import is_complete, is_directory, job_path, read_parquet, subfolders, write_parquet
 from starling.sources.tables import table_path
 
 
@@ -82,19 +82,22 @@ def running_counts(stream: DataFrame, group_cols: Sequence[str], out: str) -> St
 
 
 def latest_counts(spark: SparkSession, out: str, columns: Sequence[str], schema: str) -> DataFrame:
-    """The newest epoch's complete count table (empty before the first batch)."""
-    if not path_exists(spark, f"{out}/snapshots"):
-        return spark.createDataFrame([], schema)
-    snapshots = spark.read.parquet(f"{out}/snapshots")
-    newest = snapshots.agg(F.max(F.struct("epoch", "attempt"))).first()[0]
-    return snapshots.where((F.col("epoch") == newest["epoch"]) & (F.col("attempt") == newest["attempt"])).select(*columns)
+    """The count table of the newest epoch that was written to the end (empty before the first)."""
+    epochs = [name for name in subfolders(spark, f"{out}/snapshots") if name.startswith("epoch=")]
+    for epoch in sorted(epochs, key=lambda name: int(name.removeprefix("epoch=")), reverse=True):
+        for attempt in subfolders(spark, f"{out}/snapshots/{epoch}"):
+            if is_complete(spark, folder := f"{out}/snapshots/{epoch}/{attempt}"):
+                return spark.read.schema(schema).parquet(folder).select(*columns)
+    return spark.createDataFrame([], schema)
 
 
+# Files that one micro-batch takes, so that a first run over a backlog can be resumed part-way.
+FILES_PER_BATCH = 1000
 COUNT_STATE_PARTITIONS = 8
 
 
 def stream_count_rows(spark: SparkSession, tables_dir: str, source_path: str | None = None,
-                      out_path: str | None = None, max_files_per_trigger: int | None = None,
+                      out_path: str | None = None, max_files_per_trigger: int | None = FILES_PER_BATCH,
                       state_partitions: int = COUNT_STATE_PARTITIONS) -> DataFrame:
     """Running review counts per split and language, resumed from the checkpoint.
 
@@ -114,7 +117,7 @@ def stream_count_rows(spark: SparkSession, tables_dir: str, source_path: str | N
 
 
 def stream_ingest_reviews(spark: SparkSession, tables_dir: str, source_path: str | None = None,
-                          out_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                          out_path: str | None = None, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Landed lines parsed, quarantined, cleaned and appended as they arrive.
 
     One query parses each line once and appends to one table partitioned by
@@ -130,7 +133,7 @@ def stream_ingest_reviews(spark: SparkSession, tables_dir: str, source_path: str
 
 def stream_score_reviews(spark: SparkSession, tables_dir: str, model_id: str = SCORING_MODEL,
                          source_path: str | None = None, out_path: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Arriving reviews cleaned, scored by a stored network and appended."""
     src = source_path or table_path(tables_dir, REVIEWS)
     out = out_path or job_path(spark, "stream_scores", src, model_id)

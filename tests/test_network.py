@@ -159,3 +159,11 @@ def test_written_predictions_agree_with_scoring(spark, sf001, scratch):
     want = Counter(key(r.review_id, r.prediction, float(net.label_values.index(r.stars)), r.probability)
                    for r in scored)
     assert got == want
+
+
+def test_every_stored_network_is_rated_however_many_weights_they_hold(spark, sf0001):
+    from starling.plans import scoring
+
+    whole = sorted(map(tuple, scoring.accuracy_by_model(spark, sf0001).collect()))
+    assert len(whole) == read_table(spark, sf0001, "model_artifacts").count()
+    assert sorted(map(tuple, scoring.accuracy_by_model(spark, sf0001, weights_per_pass=1).collect())) == whole

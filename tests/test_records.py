@@ -148,8 +148,8 @@ def test_group_limits_against_brute_force(spark_session_for_properties, rows, n)
     want = []
     for f in {r[0] for r in rows}:
         want += sorted((r for r in rows if r[0] == f), key=lambda r: r[1])[:n]
-    for tree_min in (1024, 1):  # one level, and the two-level tree forced
-        limited = D.first_per_group(df, ["file_name"], "line_no", n, tree_min_partitions=tree_min)
+    for parts in (1, 64):
+        limited = D.first_per_group(df, ["file_name"], "line_no", n, parts=parts)
         assert sorted(map(tuple, limited.collect()), key=str) == sorted(want, key=str)
     firsts = {(r.file_name, r.stars): r.line_no
               for r in D.first_row_per_value(df, ["file_name", "stars"], "line_no", []).collect()}
