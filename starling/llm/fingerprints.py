@@ -121,9 +121,9 @@ def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id",
     last and are ordered by ``columns``, like repeated ids.
     """
     ranges = max(1, docs.count() // rows_per_range)
-    found = docs.where(F.col(id_col).isNotNull()).approxQuantile(
-        id_col, [i / ranges for i in range(1, ranges + 1)], 0.2 / ranges)
     highest = docs.agg(F.max(id_col)).first()[0]
+    parts = [i / ranges for i in range(1, ranges)] if highest is not None else []
+    found = docs.approxQuantile(id_col, parts, 0.2 / ranges) if parts else []
     firsts = np.unique(np.array([*found, *([highest] if highest is not None else [])], dtype=np.int64))
 
     @F.arrow_udf("array<int>")

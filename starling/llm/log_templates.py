@@ -29,7 +29,7 @@ def _normal(line: Column) -> Column:
     line = F.trim(line, F.lit(" \t\r\x0b\x0c"))
     uneven = line.contains("  ") | line.contains("\t") | line.contains("\r")
     line = F.when(uneven, F.regexp_replace(line, r"[\x20\t-\r]++", " ")).otherwise(line)
-    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<! )[^ 0-9]*+[0-9][^ ]*+", "<*>")).otherwise(line)
+    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", "<*>")).otherwise(line)
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -79,7 +79,7 @@ def passes_mod_97(value: Column) -> Column:
         code = F.ascii(char)
         return F.when(code >= 65, (rest * 100 + code - 55) % 97).otherwise((rest * 10 + code - 48) % 97)
 
-    return F.aggregate(F.split(moved, "(?!^)"), F.lit(0), step) == 1
+    return F.aggregate(F.regexp_extract_all(moved, F.lit("."), F.lit(0)), F.lit(0), step) == 1
 
 
 def is_confirmed(kind: str, value: Column) -> Column:

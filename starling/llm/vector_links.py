@@ -181,7 +181,8 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     placed = distinct.withColumn("place", grid_order(axes, epsilon)("vector", F.xxhash64("id")))
     placed = cut_lineage(placed.select("id", "copies", "vector", "place.*"))
     n_blocks = max(1, -(-placed.count() // BLOCK_ROWS))
-    bounds = placed.approxQuantile("key", [i / n_blocks for i in range(1, n_blocks)], 0.1 / n_blocks)
+    parts = [i / n_blocks for i in range(1, n_blocks)]
+    bounds = placed.approxQuantile("key", parts, 0.1 / n_blocks) if parts else []
     bounds = np.unique(np.array(bounds, dtype=np.int64))
     block = F.arrow_udf(lambda keys: pa.array(np.searchsorted(bounds, keys.to_numpy())), "long")
     gathered = placed.withColumn("block", block("key")).groupBy("block").agg(

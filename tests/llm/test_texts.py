@@ -114,6 +114,11 @@ def separation(scores, positive):
     return (scores[positive][:, None] > scores[~positive][None, :]).mean()
 
 
+@pytest.fixture(scope="module")
+def sf01():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.mark.parametrize("module, label, least", [(quality, "quality", 0.98), (toxicity, "toxic", 0.9)])
 def test_classifiers_tell_held_out_documents_apart(spark, sf01, module, label, least):
     scored = module.scored_documents(spark, sf01).cache()
