@@ -15,8 +15,8 @@ first ``--show`` rows are printed.
 from __future__ import annotations
 
 import argparse
-import logging
 import importlib
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -55,6 +55,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)
     job = resolve(args.job)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("starling").setLevel(logging.INFO)  # jobs log their figures, such as accuracy
     spark = SparkSession.builder.appName(f"starling {args.job}").getOrCreate()
     result = job(spark, args.tables_dir, **{k: _value(v) for k, v in params.items()})
     if args.out:
