@@ -12,7 +12,7 @@ few lines of shared leaves are ever split into rows of words.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm.common import cut_lineage, join_small, read_table
@@ -24,22 +24,26 @@ LEAST_CONSTANT_SHARE = 0.7
 _ROW = ["_id", "_text"]
 
 
-def _normal(line: Column) -> Column:
-    """The line with single blanks between its words, and ``<*>`` for words with a digit."""
-    line = F.trim(line, F.lit(" \t\r\x0b\x0c"))
-    uneven = line.contains("  ") | line.contains("\t") | line.contains("\r")
-    line = F.when(uneven, F.regexp_replace(line, r"[\x20\t-\r]++", " ")).otherwise(line)
-    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", "<*>")).otherwise(line)
-
-
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per line with at least LEAST_WORDS words: its place, normal form, number of words, and leaf of the tree."""
+    """One row per line: its place, number of words, leaf of the tree, and normal form.
+
+    That has single blanks between words, and ``<*>`` for words with a digit. It is made
+    in steps, and no filter follows here, so that Spark works each step out once.
+    """
     lines = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_text"),
                         F.posexplode(F.split(text_col, "\n")).alias("_line", "_normal"))
-    lines = lines.withColumn("_normal", _normal(F.col("_normal")))
+    line = F.col("_normal")
+    uneven = line.contains("  ") | line.contains("\t") | line.contains("\r")
+    steps = (
+        F.trim(line, F.lit(" \t\r\x0b\x0c")),
+        F.when(uneven, F.regexp_replace(line, r"[\x20\t-\r]++", " ")).otherwise(line),
+        F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", "<*>")).otherwise(line),
+    )
+    for step in steps:
+        lines = lines.withColumn("_normal", step)
     size = F.length("_normal") - F.length(F.replace("_normal", F.lit(" "))) + 1
     leaf = F.xxhash64("_size", F.substring_index("_normal", " ", LEADING_WORDS))
-    return lines.withColumn("_size", size).where(F.col("_size") >= LEAST_WORDS).withColumn("_leaf", leaf)
+    return lines.withColumn("_size", size).withColumn("_leaf", leaf)
 
 
 def _recurring(lines: DataFrame, key: str, least_documents: int) -> DataFrame:
@@ -54,7 +58,8 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """Lines of recurring templates but for each template's first: ``_id``, ``_text`` (its hash), ``_line``."""
     parsed = _lines(docs, id_col, text_col).withColumn("_template", F.xxhash64("_normal"))
-    lines = cut_lineage(parsed.select(*_ROW, "_line", "_leaf", "_template"))
+    lines = cut_lineage(parsed.select(*_ROW, "_line", "_size", "_leaf", "_template"))
+    lines = lines.where(F.col("_size") >= LEAST_WORDS)
     same = cut_lineage(_recurring(lines, "_template", least_documents))
     found = join_small(lines, same, ["_template"])
 
