@@ -88,8 +88,6 @@ def check_network(net: Network) -> Network:
         problems.append(f"weights has {len(net.weights)} entries, layers need {expected}")
     if len(net.label_values) != net.layers[-1]:
         problems.append(f"{len(net.label_values)} label values for {net.layers[-1]} outputs")
-    if expected > MAX_NETWORK_WEIGHTS:
-        problems.append(f"{expected} weights exceed the scoring limit of {MAX_NETWORK_WEIGHTS}")
     if problems:
         raise ValueError(f"model {net.model_id!r}: " + "; ".join(problems))
     return net

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,10 +54,11 @@ def accuracy_by_model(spark: SparkSession, tables_dir: str,
                       weights_per_pass: int = NW.WEIGHTS_PER_PASS) -> DataFrame:
     """Test accuracy of every stored model; as many score in one pass as ``weights_per_pass`` allows."""
     artifacts, test = read_table(spark, tables_dir, ARTIFACTS), cleaned_split(spark, tables_dir, "test")
-    rows = []
-    for model_ids in NW.networks_by_pass(artifacts, weights_per_pass):
-        rows += NW.accuracy_by_network(test, NW.load_networks(artifacts, model_ids)).collect()
-    return spark.createDataFrame(rows, "model_id string, scored_rows bigint, accuracy double")
+    passes = [NW.accuracy_by_network(test, NW.load_networks(artifacts, model_ids))
+              for model_ids in NW.networks_by_pass(artifacts, weights_per_pass)]
+    if not passes:
+        return spark.createDataFrame([], "model_id string, scored_rows bigint, accuracy double")
+    return reduce(DataFrame.union, passes)
 
 
 def probability_to_string(spark: SparkSession, tables_dir: str, model_id: str = EVALUATION_MODEL) -> DataFrame:
