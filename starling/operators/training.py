@@ -114,6 +114,7 @@ class PreparedFeatures:
     labels: list[str]
     label_model: StringIndexerModel
     counts: DataFrame
+    rows: int  # labelled training rows
 
     def transform(self, words_df: DataFrame, with_label: bool = False) -> DataFrame:
         df = self.label_model.transform(words_df) if with_label else words_df
@@ -123,8 +124,8 @@ class PreparedFeatures:
         self.counts.unpersist()
 
 
-def class_summary(labelled: DataFrame, label_col: str = "stars", words: str = WORDS) -> tuple[list[str], int]:
-    """Class texts by falling frequency (ties by text) and the longest row's word count.
+def class_summary(labelled: DataFrame, label_col: str = "stars", words: str = WORDS) -> tuple[list[str], int, int]:
+    """Class texts by falling frequency (ties by text), the longest row's word count and the number of rows.
 
     One grouped aggregation over the training rows; only one row per class
     reaches the driver.
@@ -133,7 +134,7 @@ def class_summary(labelled: DataFrame, label_col: str = "stars", words: str = WO
     if not rows:
         raise ValueError("no labelled training rows")
     labels = [r[label_col] for r in sorted(rows, key=lambda r: (-r["n"], r[label_col]))]
-    return labels, max(int(r["longest"]) for r in rows)
+    return labels, max(int(r["longest"]) for r in rows), sum(r["n"] for r in rows)
 
 
 def prepare_features(train: DataFrame, num_features: int | None = None, label_col: str = "stars",
@@ -148,14 +149,15 @@ def prepare_features(train: DataFrame, num_features: int | None = None, label_co
     and every optimiser iteration read them instead of cleaning text again.
     """
     labelled = train.where(F.col(label_col).isNotNull())
-    labels, longest = class_summary(labelled, label_col, words)
+    labels, longest, rows = class_summary(labelled, label_col, words)
     n = num_features if num_features is not None else (min(longest, width_cap) if width_cap else longest)
     label_model = StringIndexerModel.from_labels(labels, inputCol=label_col, outputCol=LABEL, handleInvalid="error")
     hashing = hashing_tf(n, words, TF)
     counts = hashing.transform(label_model.transform(labelled)).select(TF, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
     idf = IDF(inputCol=TF, outputCol=FEATURES, minDocFreq=min_doc_freq).fit(counts)
     tfidf = PipelineModel(stages=[hashing, idf])
-    return PreparedFeatures(idf.transform(counts).select(LABEL, FEATURES), tfidf, n, labels, label_model, counts)
+    return PreparedFeatures(idf.transform(counts).select(LABEL, FEATURES), tfidf, n, labels, label_model, counts,
+                            rows)
 
 
 def fit_network(features: DataFrame, layers: Sequence[int], max_iter: int, block_size: int = BLOCK_SIZE,
@@ -184,6 +186,7 @@ def train_classifier(
     min_outputs: int = 0,
     width_cap: int | None = None,
     score_training: bool = False,
+    fit_rows: int | None = None,
 ) -> ReviewClassifier:
     """Fit a classifier on cleaned training rows (which carry ``words``).
 
@@ -191,13 +194,21 @@ def train_classifier(
     the output layer for callers that fix the class count. With
     ``score_training`` the training accuracy is computed from the persisted
     features before they are released, without cleaning the rows again.
+
+    ``fit_rows`` bounds the network's own fit, which passes over dense rows once
+    per iteration: it then learns from a seeded random sample of about so many
+    rows. Classes, width, IDF and accuracy still come from all training rows.
     """
     prepared = prepare_features(train, num_features, label_col, width_cap=width_cap)
     classes = max(len(prepared.labels), min_outputs)
     layers = layers_for(prepared.num_features, classes)
     train_accuracy = None
     try:
-        network = fit_network(prepared.features, layers, max_iter, block_size, seed, persist=False)
+        learned_from = prepared.features
+        sampled = fit_rows is not None and fit_rows < prepared.rows
+        if sampled:
+            learned_from = learned_from.sample(fit_rows / prepared.rows, seed)
+        network = fit_network(learned_from, layers, max_iter, block_size, seed, persist=sampled)
         if score_training:
             train_accuracy = accuracy_value(network.transform(prepared.features))
     finally:
