@@ -208,6 +208,8 @@ def train_classifier(
         sampled = fit_rows is not None and fit_rows < prepared.rows
         if sampled:
             learned_from = learned_from.sample(fit_rows / prepared.rows, seed)
+        # Each task returns a gradient over all weights, so none is given less than a block of rows.
+        learned_from = learned_from.coalesce(max(1, prepared.rows // block_size))
         network = fit_network(learned_from, layers, max_iter, block_size, seed, persist=sampled)
         if score_training:
             train_accuracy = accuracy_value(network.transform(prepared.features))
