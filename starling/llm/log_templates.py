@@ -4,7 +4,8 @@ Lines are parsed into a tree of fixed depth: by their number of words, then by
 their leading words, with every word that holds a digit read as a variable. In a
 leaf that many documents share, words that vary from document to document are
 read as variables too, so lines that differ only in names, dates or numbers have
-one template. A template of many documents stays in its first place alone.
+one template. A template of many documents stays in its first place alone, and
+so does a line whose exact words a second document has.
 
 All work is done by DataFrame operations; lines travel as hashes, and only the
 few lines of shared leaves are ever split into rows of words.
@@ -19,28 +20,32 @@ from starling.llm.common import cut_lineage, join_small, read_table
 
 LEADING_WORDS = 3
 LEAST_WORDS = 3
+LEAST_COPIES = 2
 LEAST_DOCUMENTS = 10
 LEAST_CONSTANT_SHARE = 0.7
 _ROW = ["_id", "_text"]
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per line: its place, number of words, leaf of the tree, and normal form.
+    """One row per line: its place, hash of its exact words, normal form, number of words, and leaf of the tree.
 
-    That has single blanks between words, and ``<*>`` for words with a digit. It is made
-    in steps, and no filter follows here, so that Spark works each step out once.
+    The normal form has single blanks between words, and ``<*>`` for words with a digit. It
+    is made in steps, and no filter follows here, so that Spark works each step out once.
     """
     lines = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_text"),
                         F.posexplode(F.split(text_col, "\n")).alias("_line", "_normal"))
     line = F.col("_normal")
     uneven = line.contains("  ") | line.contains("\t") | line.contains("\r")
-    steps = (
-        F.trim(line, F.lit(" \t\r\x0b\x0c")),
-        F.when(uneven, F.regexp_replace(line, r"[\x20\t-\r]++", " ")).otherwise(line),
-        F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", "<*>")).otherwise(line),
-    )
-    for step in steps:
-        lines = lines.withColumn("_normal", step)
+    steps = {
+        "_normal": F.trim(line, F.lit(" \t\r\x0b\x0c")),
+        "_words": F.when(uneven, F.regexp_replace(line, r"[\x20\t-\r]++", " ")).otherwise(line),
+    }
+    for name, step in steps.items():
+        lines = lines.withColumn(name, step)
+    words = F.col("_words")
+    variable = F.regexp_replace(words, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", "<*>")
+    lines = lines.withColumns({
+        "_exact": F.xxhash64(words), "_normal": F.when(words.rlike("[0-9]"), variable).otherwise(words)})
     size = F.length("_normal") - F.length(F.replace("_normal", F.lit(" "))) + 1
     leaf = F.xxhash64("_size", F.substring_index("_normal", " ", LEADING_WORDS))
     return lines.withColumn("_size", size).withColumn("_leaf", leaf)
@@ -56,29 +61,33 @@ def _recurring(lines: DataFrame, key: str, least_documents: int) -> DataFrame:
 
 def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
-    """Lines of recurring templates but for each template's first: ``_id``, ``_text`` (its hash), ``_line``."""
-    parsed = _lines(docs, id_col, text_col).withColumn("_template", F.xxhash64("_normal"))
-    lines = cut_lineage(parsed.select(*_ROW, "_line", "_size", "_leaf", "_template"))
+    """Recurring lines but for the first of each line and template: ``_id``, ``_text`` (its hash), ``_line``."""
+    parsed = _lines(docs, id_col, text_col)
+    lines = cut_lineage(parsed.select(*_ROW, "_line", "_size", "_leaf", "_exact"))
     lines = lines.where(F.col("_size") >= LEAST_WORDS)
-    same = cut_lineage(_recurring(lines, "_template", least_documents))
-    found = join_small(lines, same, ["_template"])
-
-    # Lines that recur only once their varying words are left out lie in leaves that many documents share.
-    leaves = cut_lineage(_recurring(lines, "_leaf", least_documents).select("_leaf"))
-    others = join_small(join_small(parsed, leaves, ["_leaf"]), same.select("_template"), ["_template"], "left_anti")
-    placed = cut_lineage(others.select(*_ROW, "_line", "_leaf", "_size",
+    found = join_small(lines, cut_lineage(_recurring(lines, "_exact", LEAST_COPIES)), ["_exact"])
+
+    # Only leaves that many documents share, with different lines, can hold a template with variables.
+    per_document = lines.groupBy("_leaf", *_ROW).agg(F.min("_exact").alias("_least"), F.max("_exact").alias("_most"))
+    leaves = per_document.groupBy("_leaf").agg(
+        F.count(F.lit(1)).alias("_documents"), F.min("_least").alias("_least"), F.max("_most").alias("_most"))
+    leaves = leaves.where((F.col("_documents") >= least_documents) & (F.col("_least") != F.col("_most")))
+    varied = join_small(parsed, cut_lineage(leaves.select("_leaf")), ["_leaf"])
+    placed = cut_lineage(varied.select(*_ROW, "_line", "_leaf", "_size",
                                        F.posexplode(F.split("_normal", " ")).alias("_place", "_word")))
     place = ["_leaf", "_place", "_word"]
     constant = placed.where(F.col("_word") != "<*>").groupBy(*place, *_ROW).agg(F.lit(1)).groupBy(*place).count()
-    constant = constant.where(F.col("count") >= least_documents).drop("count")
+    constant = cut_lineage(constant.where(F.col("count") >= least_documents))
+    word = F.struct("count", F.xxhash64("_place", "_word").alias("word"))
     general = (
-        placed.join(constant, place)
+        join_small(placed, constant, place)
         .groupBy(*_ROW, "_line", "_leaf", "_size")
-        .agg(F.count(F.lit(1)).alias("_constant"), F.sum(F.xxhash64("_place", "_word").cast("decimal(38,0)")).alias("_sum"))
-        .where(F.col("_constant") >= F.col("_size") * LEAST_CONSTANT_SHARE)
-        .withColumn("_general", F.xxhash64("_leaf", "_constant", "_sum"))
+        .agg(F.sort_array(F.collect_list(word), asc=False).alias("_constant"))
+        .where(F.size("_constant") >= F.col("_size") * LEAST_CONSTANT_SHARE)
+        .select(*_ROW, "_line", F.xxhash64("_leaf", "_constant.word").alias("_general"))
     )
-    similar = general.join(_recurring(general, "_general", least_documents), "_general")
+    general = cut_lineage(general)
+    similar = join_small(general, cut_lineage(_recurring(general, "_general", least_documents)), ["_general"])
     place = F.struct(*_ROW, "_line")
     columns = [*_ROW, "_line"]
     return found.where(place != F.col("_first")).select(columns).union(
@@ -87,10 +96,11 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
-    """``docs`` without lines whose template ``least_documents`` or more documents have, and ``lines_dropped``.
+    """``docs`` without lines that recur across documents, and ``lines_dropped``.
 
-    A template stays where it occurs first, by document id and place. Lines of
-    fewer than three words stay. A null text stays null, and a text may end up
+    A line recurs if another document has the same words, or if ``least_documents``
+    or more have its template. It stays where it occurs first, by document id and
+    place. Lines of fewer than three words stay. A null text stays null, and a text may end up
     empty. Rows with equal ids and texts count as one document and get equal
     results; rows without an id take part like others. Other columns pass
     through; one named ``lines_dropped`` is replaced.

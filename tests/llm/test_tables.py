@@ -124,6 +124,17 @@ def test_recurring_lines_stay_once(spark):
     assert log_templates.drop_recurring_lines(documents(spark, ["a"]).limit(0)).count() == 0
 
 
+def kept_texts(spark, texts):
+    kept = log_templates.drop_recurring_lines(documents(spark, texts)).orderBy("doc_id")
+    return [row["text"] for row in kept.collect()]
+
+
+def test_passages_of_two_documents_stay_once(spark):
+    passage = " ".join(f"word{i} and" for i in range(30))
+    assert kept_texts(spark, [f"own {w} text here\n{passage}" for w in "abc"]) == [
+        f"own a text here\n{passage}", "own b text here", "own c text here"]
+
+
 def targets(sizes, weights, share, most):
     """Share by weight, stop at the limit, and share the excess again until none is above."""
     left, words, out = list(range(len(sizes))), share * sum(sizes), {}
