@@ -79,11 +79,16 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     constant = placed.where(F.col("_word") != "<*>").groupBy(*place, *_ROW).agg(F.lit(1)).groupBy(*place).count()
     constant = cut_lineage(constant.where(F.col("count") >= least_documents))
     word = F.struct("count", F.xxhash64("_place", "_word").alias("word"))
+    # A line's constant words are those as common in its leaf as the rarest that it needs, so a
+    # field's values stay variable however many documents there are.
+    needed = F.ceil(F.col("_size") * LEAST_CONSTANT_SHARE).cast("int")
+    common = F.filter("_common", lambda w: w["count"] >= F.element_at("_common", needed)["count"])
     general = (
         join_small(placed, constant, place)
         .groupBy(*_ROW, "_line", "_leaf", "_size")
-        .agg(F.sort_array(F.collect_list(word), asc=False).alias("_constant"))
-        .where(F.size("_constant") >= F.col("_size") * LEAST_CONSTANT_SHARE)
+        .agg(F.sort_array(F.collect_set(word), asc=False).alias("_common"))
+        .where(F.size("_common") >= needed)
+        .select(*_ROW, "_line", "_leaf", common.alias("_constant"))
         .select(*_ROW, "_line", F.xxhash64("_leaf", "_constant.word").alias("_general"))
     )
     general = cut_lineage(general)
@@ -99,8 +104,8 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` without lines that recur across documents, and ``lines_dropped``.
 
     A line recurs if another document has the same words, or if ``least_documents``
-    or more have its template. It stays where it occurs first, by document id and
-    place. Lines of fewer than three words stay. A null text stays null, and a text may end up
+    or more have its template. It stays where it occurs first, by document id and place.
+    Lines of fewer than three words stay. A null text stays null, and a text may end up
     empty. Rows with equal ids and texts count as one document and get equal
     results; rows without an id take part like others. Other columns pass
     through; one named ``lines_dropped`` is replaced.

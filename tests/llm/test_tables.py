@@ -135,6 +135,14 @@ def test_passages_of_two_documents_stay_once(spark):
         f"own a text here\n{passage}", "own b text here", "own c text here"]
 
 
+@pytest.mark.parametrize("n", [500, 5000])
+def test_varying_words_stay_variable_at_every_size(spark, n):
+    values = [a + b for a in "abcdefghij" for b in "klmnopqrst"]
+    texts = [f"We are glad that {values[i % 100]} has come to {values[(i + i // 100) % 100]} with our ferry"
+             for i in range(n)]
+    assert [i for i, text in enumerate(kept_texts(spark, texts)) if text] == [0]
+
+
 def targets(sizes, weights, share, most):
     """Share by weight, stop at the limit, and share the excess again until none is above."""
     left, words, out = list(range(len(sizes))), share * sum(sizes), {}
