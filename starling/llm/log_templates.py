@@ -23,6 +23,7 @@ LEAST_WORDS = 3
 LEAST_COPIES = 2
 LEAST_DOCUMENTS = 10
 LEAST_CONSTANT_SHARE = 0.7
+LEAST_CONSTANT_WORDS = 6
 _ROW = ["_id", "_text"]
 
 
@@ -68,7 +69,8 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = join_small(lines, cut_lineage(_recurring(lines, "_exact", LEAST_COPIES)), ["_exact"])
 
     # Only leaves that many documents share, with different lines, can hold a template with variables.
-    per_document = lines.groupBy("_leaf", *_ROW).agg(F.min("_exact").alias("_least"), F.max("_exact").alias("_most"))
+    long = lines.where(F.col("_size") >= LEAST_CONSTANT_WORDS)
+    per_document = long.groupBy("_leaf", *_ROW).agg(F.min("_exact").alias("_least"), F.max("_exact").alias("_most"))
     leaves = per_document.groupBy("_leaf").agg(
         F.count(F.lit(1)).alias("_documents"), F.min("_least").alias("_least"), F.max("_most").alias("_most"))
     leaves = leaves.where((F.col("_documents") >= least_documents) & (F.col("_least") != F.col("_most")))
@@ -81,7 +83,7 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     word = F.struct("count", F.xxhash64("_place", "_word").alias("word"))
     # A line's constant words are those as common in its leaf as the rarest that it needs, so a
     # field's values stay variable however many documents there are.
-    needed = F.ceil(F.col("_size") * LEAST_CONSTANT_SHARE).cast("int")
+    needed = F.greatest(F.ceil(F.col("_size") * LEAST_CONSTANT_SHARE).cast("int"), F.lit(LEAST_CONSTANT_WORDS))
     common = F.filter("_common", lambda w: w["count"] >= F.element_at("_common", needed)["count"])
     general = (
         join_small(placed, constant, place)
@@ -104,8 +106,9 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` without lines that recur across documents, and ``lines_dropped``.
 
     A line recurs if another document has the same words, or if ``least_documents``
-    or more have its template. It stays where it occurs first, by document id and place.
-    Lines of fewer than three words stay. A null text stays null, and a text may end up
+    or more have its template, which needs six constant words. It stays where it
+    occurs first, by document id and place. Lines of fewer than three words stay.
+    A null text stays null, and a text may end up
     empty. Rows with equal ids and texts count as one document and get equal
     results; rows without an id take part like others. Other columns pass
     through; one named ``lines_dropped`` is replaced.

@@ -143,6 +143,11 @@ def test_varying_words_stay_variable_at_every_size(spark, n):
     assert [i for i, text in enumerate(kept_texts(spark, texts)) if text] == [0]
 
 
+def test_different_short_lines_stay(spark):
+    texts = [f"{i} {i * 7} {i * 9}\nI went to {w}\nI would like to see {w}" for i, w in enumerate("abcdefghijklmnop")]
+    assert kept_texts(spark, texts) == texts
+
+
 def targets(sizes, weights, share, most):
     """Share by weight, stop at the limit, and share the excess again until none is above."""
     left, words, out = list(range(len(sizes))), share * sum(sizes), {}
