@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from starling.llm.common import cut_lineage, join_small, read_table
 
 LEADING_WORDS = 3
-LEAST_WORDS = 3
 LEAST_COPIES = 2
 LEAST_DOCUMENTS = 10
 LEAST_CONSTANT_SHARE = 0.7
@@ -49,7 +48,7 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         "_exact": F.xxhash64(words), "_normal": F.when(words.rlike("[0-9]"), variable).otherwise(words)})
     size = F.length("_normal") - F.length(F.replace("_normal", F.lit(" "))) + 1
     leaf = F.xxhash64("_size", F.substring_index("_normal", " ", LEADING_WORDS))
-    return lines.withColumn("_size", size).withColumn("_leaf", leaf)
+    return lines.withColumn("_size", F.when(F.col("_normal") == "", 0).otherwise(size)).withColumn("_leaf", leaf)
 
 
 def _recurring(lines: DataFrame, key: str, least_documents: int) -> DataFrame:
@@ -65,7 +64,7 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Recurring lines but for the first of each line and template: ``_id``, ``_text`` (its hash), ``_line``."""
     parsed = _lines(docs, id_col, text_col)
     lines = cut_lineage(parsed.select(*_ROW, "_line", "_size", "_leaf", "_exact"))
-    lines = lines.where(F.col("_size") >= LEAST_WORDS)
+    lines = lines.where(F.col("_size") > 0)
     found = join_small(lines, cut_lineage(_recurring(lines, "_exact", LEAST_COPIES)), ["_exact"])
 
     # Only leaves that many documents share, with different lines, can hold a template with variables.
@@ -107,8 +106,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     A line recurs if another document has the same words, or if ``least_documents``
     or more have its template, which needs six constant words. It stays where it
-    occurs first, by document id and place. Lines of fewer than three words stay.
-    A null text stays null, and a text may end up
+    occurs first, by document id and place. Blank lines stay. A null text stays null, and a text may end up
     empty. Rows with equal ids and texts count as one document and get equal
     results; rows without an id take part like others. Other columns pass
     through; one named ``lines_dropped`` is replaced.

@@ -117,10 +117,9 @@ def test_recurring_lines_stay_once(spark):
     rows = log_templates.drop_recurring_lines(documents(spark, [*texts, None, ""])).orderBy("doc_id").collect()
     assert rows[0]["text"] == texts[0]
     for row, line in zip(rows[1:12], own[1:], strict=True):
-        assert row["text"] == f"{line}\nyes" and row["lines_dropped"] == 2
+        assert row["text"] == line and row["lines_dropped"] == 3
     assert [r["text"] for r in rows[12:]] == [None, ""]
-    few = log_templates.drop_recurring_lines(documents(spark, texts[:9]))
-    assert few.where("lines_dropped > 0").count() == 0
+    assert kept_texts(spark, texts[:9]) == [texts[0], *(text.removesuffix("\nyes") for text in texts[1:9])]
     assert log_templates.drop_recurring_lines(documents(spark, ["a"]).limit(0)).count() == 0
 
 
@@ -148,6 +147,11 @@ def test_different_short_lines_stay(spark):
     assert kept_texts(spark, texts) == texts
 
 
+def test_short_lines_recur_by_their_exact_words(spark):
+    assert kept_texts(spark, ["Yes.\n\nPage 1", " Yes. \n\nPage 2", "Yes\n\nPage  1"]) == [
+        "Yes.\n\nPage 1", "\nPage 2", "Yes\n"]
+
+
 def targets(sizes, weights, share, most):
     """Share by weight, stop at the limit, and share the excess again until none is above."""
     left, words, out = list(range(len(sizes))), share * sum(sizes), {}
