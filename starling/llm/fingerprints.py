@@ -42,7 +42,9 @@ def fingerprints(texts: pa.Array) -> list[str]:
         newline = np.flatnonzero(data == 10) + 1
         edges = np.unique(np.concatenate([offsets[:-1], newline]))
         edges = edges[edges < len(data)]  # where paragraphs begin
-        runs = np.union1d(edges, starts[1:][words[:-1] % np.uint64(RUN_WORDS) == 0])
+        text_of = np.searchsorted(offsets, starts, side="right")
+        ends_run = (words[:-1] % np.uint64(RUN_WORDS) == 0) & (text_of[1:] == text_of[:-1])
+        runs = np.union1d(edges, starts[1:][ends_run])
         hashes = range_hashes(data, runs)
         codes = hashes.astype(">u8").view(np.uint8).reshape(-1, 8)
         run_of = np.searchsorted(runs, np.append(edges, len(data)))

@@ -237,6 +237,13 @@ def test_fingerprints(spark):
     assert fingerprints.edited_paragraphs(whole, changed) == [2]
 
 
+def test_fingerprints_do_not_depend_on_neighbours():
+    import pyarrow as pa
+
+    texts = [text for i in range(60) for text in (f"neighbour {i}", " \t the same text")]
+    assert len(set(fingerprints.fingerprints(pa.array(texts))[1::2])) == 1
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
