@@ -126,7 +126,17 @@ def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id",
     highest = docs.agg(F.max(id_col)).first()[0]
     parts = [i / ranges for i in range(1, ranges)] if highest is not None else []
     found = docs.approxQuantile(id_col, parts, 0.2 / ranges) if parts else []
-    firsts = np.unique(np.array([*found, *([highest] if highest is not None else [])], dtype=np.int64))
+    # Quantiles are doubles, which can't hold every long, so each range's largest id takes their place.
+    bounds = [*(min(int(bound), highest) for bound in found), *([highest] if highest is not None else [])]
+    bounds = np.unique(np.array(bounds, dtype=np.int64))
+
+    @F.arrow_udf("int")
+    def range_of(ids: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(bounds, ids.cast(pa.int64()).to_numpy()), pa.int32())
+
+    ids = docs.select(F.col(id_col).alias("_id")).dropna().select("_id", range_of("_id").alias("_range"))
+    largest = ids.groupBy("_range").agg(F.max("_id").alias("_largest")).collect() if found else []
+    firsts = np.sort(np.array([row["_largest"] for row in largest], dtype=np.int64)) if found else bounds
 
     @F.arrow_udf("array<int>")
     def places(ids: pa.Array) -> pa.Array:

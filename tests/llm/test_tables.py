@@ -244,6 +244,12 @@ def test_fingerprints_do_not_depend_on_neighbours():
     assert len(set(fingerprints.fingerprints(pa.array(texts))[1::2])) == 1
 
 
+def test_next_document_of_large_ids(spark):
+    ids = [2**60 + 1001 * i + 7 for i in range(40)]
+    pairs = fingerprints.with_next(documents(spark, list(map(str, range(40))), ids), ["text"], rows_per_range=4)
+    assert {int(r["text"]): int(r["next_text"]) for r in pairs.collect()} == {i: (i - 1) % 40 for i in range(40)}
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
