@@ -104,6 +104,16 @@ def test_personal_data_adds_confirmed_spans(spark):
     assert more[5] == [("iban", "DE89 3704 0044 0532 0130 00")]
 
 
+def test_account_numbers_end_before_the_next_word(spark):
+    # Example numbers from the format's documentation, in sentences made up for the test.
+    numbers = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO9386011117947"]
+    texts = [f"{number} {after}" for number in numbers for after in ("BIC COBADEFFXXX", "EUR 500", "today")]
+    found = personal_data.find_personal_data(documents(spark, texts)).collect()
+    for row in found:
+        spans = [row["text"][s["start"] : s["end"]] for s in row["personal_data"] if s["kind"] == "iban"]
+        assert spans == [next(n for n in numbers if row["text"].startswith(n))]
+
+
 def held_out_scores(scored, tables_dir, spark, label):
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(F.col(label).isNotNull())
     rows = scored.where("held_out").join(labels, "doc_id").select("score", label).toPandas()
