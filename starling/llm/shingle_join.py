@@ -266,10 +266,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without near-duplicates: of each component the document with the smallest id stays.
 
-    Rows without an id stay.
+    Rows that repeat an id and its text are reduced to one; an id's different texts
+    stay. A row without an id gets a high one from its text's hash for the comparison,
+    so it stays only if no document with a smaller id is like it.
     """
-    found = near_duplicates(docs, id_col, text_col).where(F.col(id_col) != F.col("component_id"))
-    return join_small(docs, cut_lineage(found.select(id_col).distinct()), [id_col], "left_anti")
+    kind = "string" if docs.schema[id_col].dataType.simpleString() == "string" else "long"
+    text_hash = F.xxhash64(text_col)
+    high = F.shiftrightunsigned(text_hash, 3).bitwiseOR(F.lit(3 << 61))
+    keyed = docs.withColumns({"_key": F.coalesce(F.col(id_col).cast(kind), high.cast(kind)), "_text": text_hash})
+    found = near_duplicates(keyed, "_key", text_col).where(F.col("_key") != F.col("component_id"))
+    kept = join_small(keyed, cut_lineage(found.select("_key").distinct()), ["_key"], "left_anti")
+    row = ["_key", "_text"]
+    repeated = cut_lineage(kept.groupBy(*row).count().where(F.col("count") > 1).select(*row))
+    once = join_small(kept, repeated, row, "left_semi").dropDuplicates(row)
+    return join_small(kept, repeated, row, "left_anti").union(once).select(docs.columns)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -89,6 +89,15 @@ def test_near_duplicates_of_odd_rows(spark):
     assert shingle_join.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_and_rows_without_id_are_reduced(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(40)) for w in "abc")
+    rows = [(5, one), (5, one), (None, one), (None, two), (None, two), (None, f"{two} end"), (5, three), (7, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(row) for row in shingle_join.keep_one_of_each(docs).collect()]
+    assert len(kept) == 3 and {(5, one), (5, three)} < set(kept)
+    assert any(i is None and text.startswith(two) for i, text in kept)
+
+
 def test_near_vectors_against_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_links, "BLOCK_ROWS", 40)
     monkeypatch.setattr(vector_links, "LEAF_ROWS", 8)
