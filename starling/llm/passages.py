@@ -225,12 +225,6 @@ def passage_digests(length: int):
     return cut
 
 
-def _keyed(docs: DataFrame, text_col: str) -> DataFrame:
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(F.struct("*").alias("row"), F.xxhash64(text).alias("one"), F.xxhash64(F.lit(1), text).alias("two"),
-                       text.alias("text"))
-
-
 def repeated_spans(texts: DataFrame, length: int = LENGTH, core: int = CORE, shard_bytes: int = SHARD_BYTES,
                    crowded_bytes: int = CROWDED_BYTES) -> DataFrame:
     """For each distinct text with repeated passages, ``spans`` of starts (``low`` to ``high``, exclusive).
@@ -244,7 +238,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, core: int = CORE, sha
         F.count(F.lit(1)).alias("copies"), *(F.first(name).alias(name) for name in names)))
     placed = described.select(*TEXT, "copies", F.inline(F.arrays_zip(*names)))
     again = cut_lineage(placed.groupBy("core").agg(F.sum("copies").alias("n")).where(F.col("n") > 1).select("core"))
-    common = placed.join(again, "core", "left_semi")
+    common = cut_lineage(placed.join(again, "core", "left_semi"))
     pieces = cut_lineage(common.groupBy("core", *PIECE).agg(
         F.sum("copies").alias("copies"), F.min(F.struct(*TEXT, "start")).alias("place"), F.first("passages").alias("passages")))
     size = F.sum(F.col("passages").cast("long") + length)
@@ -303,11 +297,12 @@ def drop_repeated_passages(docs: DataFrame, text_col: str = "text", length: int
     as empty, and shorter texts than ``length`` stay. Rows that repeat another are copies of it.
     Other columns pass through; ones named like the new ones are replaced.
     """
-    keyed = _keyed(docs, text_col)
-    spans = repeated_spans(keyed, length, core, **limits)
-    joined = keyed.join(spans, TEXT, "left")
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    hashes = [F.xxhash64(text).alias("one"), F.xxhash64(F.lit(1), text).alias("two")]
+    spans = repeated_spans(docs.select(*hashes, text.alias("text")), length, core, **limits)
+    joined = docs.select(F.struct("*").alias("row"), *hashes).join(spans, TEXT, "left")
     none = F.array().cast("array<struct<low:int,high:int>>")
-    cut = joined.withColumn("cut", without_spans(length)("text", F.coalesce("spans", none)))
+    cut = joined.withColumn("cut", without_spans(length)(F.col("row")[text_col], F.coalesce("spans", none)))
     names = [name for name in docs.columns if name not in ("kept", "n_removed", "n_spans")]
     return cut.select(*(F.col("row")[name].alias(name) for name in names), "cut.*")
 
