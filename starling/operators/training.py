@@ -6,8 +6,10 @@ term counts of width ``N``, IDF weights, the network, and ``IndexToString``
 back to the star text. Saved, it scores raw reviews with nothing else needed.
 
 Labels, width and IDF are fitted on training rows only; the test split reuses
-them. Hashed counts are persisted around the fit, because L-BFGS passes over
-the features once per iteration, and released afterwards.
+them. Cleaned words are dealt to a stated number of partitions by review id, so
+that every core takes part in a fit however the files are laid out. Hashed counts are
+persisted around the fit, because L-BFGS passes over the features once per
+iteration, and released afterwards.
 """
 
 from __future__ import annotations
@@ -137,24 +139,35 @@ def class_summary(labelled: DataFrame, label_col: str = "stars", words: str = WO
     return labels, max(int(r["longest"]) for r in rows), sum(r["n"] for r in rows)
 
 
+def deal(rows: DataFrame, partitions: int | None = None, key: str = "review_id") -> DataFrame:
+    """``rows`` in ``partitions`` partitions (default: one per core of the cluster) by the hash of ``key``.
+
+    Rows are sorted within each, so that equal rows in other files make equal partitions.
+    """
+    partitions = partitions or rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(partitions, key).sortWithinPartitions(key, *(c for c in rows.columns if c != key))
+
+
 def prepare_features(train: DataFrame, num_features: int | None = None, label_col: str = "stars",
-                     words: str = WORDS, min_doc_freq: int = MIN_DOC_FREQ,
-                     width_cap: int | None = None) -> PreparedFeatures:
+                     words: str = WORDS, min_doc_freq: int = MIN_DOC_FREQ, width_cap: int | None = None,
+                     partitions: int | None = None, id_col: str = "review_id") -> PreparedFeatures:
     """Fit label index, width and IDF on cleaned training rows with a label.
 
     The width is ``num_features`` if given, else the longest row's word
     count, capped at ``width_cap`` when set (one outlier otherwise sizes the
-    whole network). Two passes over the training rows: one aggregation for
-    classes and width, then hashed counts that are persisted, so the IDF fit
-    and every optimiser iteration read them instead of cleaning text again.
+    whole network). Each text is cleaned once: its words are dealt by ``id_col`` (see
+    ``deal``) and kept until classes, width and hashed counts are worked out. The
+    IDF fit and every optimiser iteration read the persisted counts.
     """
-    labelled = train.where(F.col(label_col).isNotNull())
+    labelled = deal(train.where(F.col(label_col).isNotNull()).select(id_col, label_col, words), partitions, id_col)
+    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     labels, longest, rows = class_summary(labelled, label_col, words)
     n = num_features if num_features is not None else (min(longest, width_cap) if width_cap else longest)
     label_model = StringIndexerModel.from_labels(labels, inputCol=label_col, outputCol=LABEL, handleInvalid="error")
     hashing = hashing_tf(n, words, TF)
     counts = hashing.transform(label_model.transform(labelled)).select(TF, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
     idf = IDF(inputCol=TF, outputCol=FEATURES, minDocFreq=min_doc_freq).fit(counts)
+    labelled.unpersist()
     tfidf = PipelineModel(stages=[hashing, idf])
     return PreparedFeatures(idf.transform(counts).select(LABEL, FEATURES), tfidf, n, labels, label_model, counts,
                             rows)
@@ -187,6 +200,7 @@ def train_classifier(
     width_cap: int | None = None,
     score_training: bool = False,
     fit_rows: int | None = None,
+    partitions: int | None = None,
 ) -> ReviewClassifier:
     """Fit a classifier on cleaned training rows (which carry ``words``).
 
@@ -199,7 +213,7 @@ def train_classifier(
     per iteration: it then learns from a seeded random sample of about so many
     rows. Classes, width, IDF and accuracy still come from all training rows.
     """
-    prepared = prepare_features(train, num_features, label_col, width_cap=width_cap)
+    prepared = prepare_features(train, num_features, label_col, width_cap=width_cap, partitions=partitions)
     classes = max(len(prepared.labels), min_outputs)
     layers = layers_for(prepared.num_features, classes)
     train_accuracy = None

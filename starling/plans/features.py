@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from starling.operators import features as X
 from starling.operators.cleaning import WORDS
-from starling.plans.common import CLEANED_REVIEWS_SQL, cleaned, cleaned_split
+from starling.plans.common import CLEANED_REVIEWS_SQL, REVIEWS, cleaned, cleaned_split
+from starling.sources.parquet import job_path, publish_and_read
+from starling.sources.tables import table_path
 
 HASH_WIDTH = 1000
 
@@ -43,10 +45,12 @@ def idf_fit(spark: SparkSession, tables_dir: str, num_features: int | None = Non
 
 
 def _weighted(spark: SparkSession, tables_dir: str, splits: tuple[str, ...], num_features: int | None) -> DataFrame:
-    train, n = _train_and_width(spark, tables_dir, num_features)
-    model = X.fit_tfidf(train.select(WORDS), n)
-    rows = cleaned(spark, tables_dir).where(F.col("split").isin(list(splits)))
-    weighted = model.transform(rows.select("review_id", "split", WORDS))
+    """Weights of the reviews of ``splits``; their words are stored once for the width, the IDF and the result."""
+    rows = cleaned(spark, tables_dir).where(F.col("split").isin("train", *splits)).select("review_id", "split", WORDS)
+    rows = publish_and_read(rows, job_path(spark, "cleaned_words", table_path(tables_dir, REVIEWS), *splits))
+    train = rows.where(F.col("split") == "train")
+    model = X.fit_tfidf(train.select(WORDS), num_features if num_features is not None else X.feature_width(train))
+    weighted = model.transform(rows.where(F.col("split").isin(list(splits))))
     return X.sparse_entries(weighted, X.FEATURES, ["review_id", "split"], "bucket", "weight")
 
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from starling.plans import features, records, scoring, search, text
+from starling.plans import features, records, scoring, search, text, training
 
 
 def _plan(df) -> str:
@@ -31,6 +31,16 @@ def test_cleaning_runs_once_and_without_python(spark, sf001):
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
+def test_weights_are_made_from_stored_words(spark, sf001):
+    for df in (features.idf_transform(spark, sf001), features.vectorize_text(spark, sf001)):
+        assert "regexp_replace" not in _plan(df)
+
+
+def test_a_saved_model_cleans_each_text_once(spark, sf0001, scratch):
+    training.save_model(spark, sf0001, num_features=16, out_path=scratch)
+    assert _plan(training.score_with_trained_model(spark, sf0001, model_path=scratch)).count("regexp_replace") == 1
+
+
 def test_json_is_parsed_once(spark, sf001):
     for df in (records.scan_jsonl(spark, sf001), records.malformed_lines(spark, sf001), records.limit_rows(spark, sf001)):
         assert _plan(df).count("from_json") == 1

@@ -20,6 +20,8 @@ LINES = [
     ('﻿{"review_id": "r5", "stars": null}', "ok"),
     ('{"review_id": "r6", "review_body": "caf\\u00e9 \\ud83d\\udc4d"}', "ok"),
     ("[1, 2]", "malformed"),
+    ('{"review_id": "r5"}] [{"review_id": "r6"}', "malformed"),
+    ('{"review_id": "r5"}, {"review_id": "r6"}', "malformed"),
     ("null", "malformed"),
     ('"text"', "malformed"),
 ]

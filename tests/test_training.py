@@ -54,11 +54,25 @@ def test_holdout_job(spark, sf0001, scratch):
     labels = set(result.classifier.labels)
     assert rows and all(r.stars in labels and r.predicted_stars in labels for r in rows)
     assert all(math.isclose(sum(r.probability), 1.0, rel_tol=1e-9) for r in rows)
-    assert 0.0 <= result.accuracy <= 1.0
+    assert result.accuracy == sum(r.stars == r.predicted_stars for r in rows) / len(rows)
     n_test = common.cleaned_split(spark, sf0001, "test", labelled=True).where(F.col("stars").isin(list(labels))).count()
     assert len(rows) == n_test
 
 
+def test_holdout_network_beats_the_most_frequent_stars(spark, sf001, scratch):
+    result = plans.run_holdout(spark, sf001, num_features=256, out_path=scratch)
+    shares = result.predictions.groupBy("stars").count().toPandas()["count"]
+    assert result.accuracy > 1.5 * shares.max() / shares.sum()
+
+
+def test_other_files_of_the_same_rows_give_the_same_network(spark, sf0001, scratch):
+    train = common.cleaned_split(spark, sf0001, "train", labelled=True)
+    train.repartition(5, "stars").write.parquet(f"{scratch}/rows")
+    other = spark.read.parquet(f"{scratch}/rows")
+    one, two = (TR.train_classifier(rows, [], TR.small_layers, 5, num_features=32, partitions=3) for rows in (train, other))
+    assert np.allclose(one.network.weights.toArray(), two.network.weights.toArray())
+
+
 def test_refit_per_split_keeps_the_test_label_index(spark, sf0001, scratch):
     out = plans.classify_holdout_refit_per_split(spark, sf0001, num_features=64, out_path=f"{scratch}/refit")
     test = common.cleaned_split(spark, sf0001, "test", labelled=True)
