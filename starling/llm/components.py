@@ -3,7 +3,7 @@
 Each round connects every node's larger neighbours, then its smaller ones, to
 the smallest neighbour it knows, which halves distances until every component
 is a star around its smallest node. Rows per round stay within the number of
-links, and a node with very many links is only ever aggregated, never gathered.
+links, and a node with very many links is aggregated in parts or split over tasks.
 """
 
 from __future__ import annotations
@@ -29,10 +29,11 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     while not _all_stars(stars):
         both = stars.union(stars.select("u", "v")).toDF("node", "near")
         smallest = both.groupBy("node").agg(F.min("near").alias("least"))
-        smallest = smallest.select("node", F.least("node", "least").alias("root"))
+        # Both sides of each join are stored, so that Spark's skew join can split a node with very many links.
+        smallest = cut_lineage(smallest.select("node", F.least("node", "least").alias("root")))
         larger = both.where(F.col("near") > F.col("node")).join(smallest, "node").select("near", "root").distinct()
-        smaller = larger.toDF("node", "near")
-        root = smaller.groupBy("node").agg(F.min("near").alias("root"))
+        smaller = cut_lineage(larger.toDF("node", "near"))
+        root = cut_lineage(smaller.groupBy("node").agg(F.min("near").alias("root")))
         joined = smaller.join(root, "node")
         stars = cut_lineage(
             joined.where(F.col("near") != F.col("root")).select(F.col("near").alias("v"), F.col("root").alias("u"))

@@ -8,6 +8,7 @@ long run takes time in proportion to its length.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,22 +73,50 @@ MORE_KINDS = (
 SURE_FROM = 0.7
 CHECKSUM_SCORE, CONTEXT_SCORE = 0.5, 0.4
 CONTEXT_CHARS = 40
+RUN = 100
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """All matches from left to right as structs of start, end (in code points, end exclusive) and value."""
+    """All matches from left to right as structs of start, end (in code points, end exclusive) and value.
+
+    Positions are added up in runs of RUN matches, each from where the runs before
+    it end, so the time stays in proportion to the number of matches.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
-    pairs = F.zip_with(between, found, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
+    between = F.split(text, pattern, -1)
+    pairs = F.transform(F.arrays_zip(found.alias("value"), between.alias("gap")), lambda pair: F.struct(
+        F.length(pair["gap"]).alias("gap"), F.length(pair["value"]).alias("size"), pair["value"].alias("value")))
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
     def step(done: Column, pair: Column) -> Column:
         start = done["at"] + pair["gap"]
-        end = start + F.length(pair["value"])
+        end = start + pair["size"]
         span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
+    def placed(run: Column, at: Column) -> Column:
+        return F.aggregate(run, F.struct(at.alias("at"), none.alias("spans")), step, lambda done: done["spans"])
+
+    def ends(runs: Column) -> Column:
+        sizes = F.transform(runs, lambda run: F.aggregate(run, F.lit(0), lambda n, pair: n + pair["gap"] + pair["size"]))
+        return F.aggregate(sizes, F.array(F.lit(0)), lambda at, n: F.concat(at, F.array(F.element_at(at, -1) + n)))
+
+    def in_runs(pairs: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1)), F.lit(RUN))
+        return F.transform(firsts, lambda first: F.slice(pairs, first, F.lit(RUN)))
+
+    def all_placed(runs: Column) -> Column:
+        starts = _with(ends(runs), lambda at: F.slice(at, F.lit(1), F.size(runs)))
+        return F.flatten(F.zip_with(runs, starts, placed))
+
+    # The last gap has no match behind it.
+    whole = F.filter(pairs, lambda pair: pair["value"].isNotNull())
+    return _with(_with(whole, in_runs), all_placed)
 
 
 def digits(value: Column) -> Column:

@@ -13,6 +13,7 @@ pairs; a row already reached isn't compared again.
 
 from __future__ import annotations
 
+import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -26,8 +27,10 @@ from starling.llm.components import connected_components, local_components
 from starling.llm.words import mix, shingle_hashes, slices, word_hashes
 
 SHINGLE_WORDS, LEAST_PERCENT = 5, 80
-CELLS = 1 << 16  # counters of shingle frequency; several shingles share one
+CELLS = 1 << 22  # counters of shingle frequency; several shingles share one
+COUNTER_BLOCKS, COUNTER_LANES = 64, 1000
 BLOCK_ROWS = 500
+PREFIXES = ["keys", "second", "third"]
 BLOCK_SHINGLES = 400_000
 
 
@@ -40,23 +43,38 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 def frequency_classes(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
-    """For each counter, how far its shingles stand out from the usual frequency: 0 for not at all, up to 15."""
+    """For each counter, how far its shingles stand out from the usual frequency: 0 for not at all, up to 15.
+
+    Each task counts the shingles of its documents. Blocks of counters travel
+    compressed and are added up in two steps, so no task gets more than a few of them at once.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.int64)
         for batch in batches:
             for _, data, offsets in slices(batch.column(0)):
                 shingles, _ = shingle_hashes(*word_hashes(data, offsets), size)
-                total += np.bincount((shingles % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
-        cells = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
-
-    counts = docs.select(text_col).mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(CELLS)
-    total[counts["cell"].to_numpy()] = counts["n"].to_numpy()
+                np.add.at(total, (shingles % np.uint64(CELLS)).astype(np.int64), 1)
+        yield _packed(np.arange(COUNTER_BLOCKS), total.reshape(COUNTER_BLOCKS, -1))
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(zlib.decompress(counts), np.int64) for counts in table["counts"].to_pylist())
+        return pa.Table.from_batches([_packed(table["block"].to_numpy()[:1], [total])])
+
+    kind = "block long, counts binary"
+    counted = docs.select(text_col).mapInArrow(count, kind).withColumn("lane", F.spark_partition_id() % COUNTER_LANES)
+    counts = counted.groupBy("block", "lane").applyInArrow(add, kind).groupBy("block").applyInArrow(add, kind).toArrow()
+    total = np.zeros((COUNTER_BLOCKS, CELLS // COUNTER_BLOCKS))
+    for block, packed in zip(counts["block"].to_pylist(), counts["counts"].to_pylist(), strict=True):
+        total[block] = np.frombuffer(zlib.decompress(packed), np.int64)
     usual = np.median(total)
-    excess = (total - usual) / (6 * np.sqrt(usual + 1))
-    return np.clip(np.ceil(np.log2(np.maximum(excess, 0.5)) + 1), 0, 15).astype(np.uint64)
+    excess = (total.ravel() - usual) / (6 * np.sqrt(usual + 1))
+    return np.clip(np.ceil(np.log2(np.maximum(excess, 0.5)) + 1), 0, 15).astype(np.uint8)
+
+
+def _packed(blocks: np.ndarray, counts) -> pa.RecordBatch:
+    packed = [zlib.compress(np.ascontiguousarray(c), 1) for c in counts]
+    return pa.record_batch([pa.array(blocks, pa.int64()), pa.array(packed, pa.binary())], ["block", "counts"])
 
 
 def described(docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
@@ -75,7 +93,7 @@ def described(docs: DataFrame, id_col: str, text_col: str, size: int, percent: i
                 counts.append(n)
                 signatures.append([mix(shingles, seed).sum(dtype=np.uint64) for seed in (8, 9)])
                 length = n - -(-percent * n // 100) + 1 if n else 0
-                rank = classes[shingles % np.uint64(CELLS)] << np.uint64(59)
+                rank = classes[shingles % np.uint64(CELLS)].astype(np.uint64) << np.uint64(59)
                 for order, prefix in enumerate(prefixes):
                     key = rank | mix(shingles, 10 + order) >> np.uint64(5)
                     key = np.partition(key, length - 1)[:length] if length < n else key
@@ -224,9 +242,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     all_docs = cut_lineage(described(docs, id_col, text_col, size, percent))
     filled = all_docs.where(F.col("id").isNotNull() & (F.col("n") > 0))
     same = ["n", "one", "two"]
-    sets = filled.groupBy(*same).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
-    copied = cut_lineage(sets.where(F.col("copies") > 1).drop("copies"))
-    firsts = join_small(filled, copied, same, "left").where(F.coalesce("first", "id") == F.col("id")).drop("first")
+    sets = cut_lineage(filled.groupBy(*same).agg(
+        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), *(F.first(name).alias(name) for name in PREFIXES)))
+    copied = sets.where(F.col("copies") > 1).select(*same, F.col("id").alias("first"))
+    firsts = sets.select("id", "n", *PREFIXES)
 
     # Documents that share a key, then those among them that pass the other orders' filters.
     keyed = firsts.select("id", "n", F.explode("keys").alias("key"))

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -154,3 +155,16 @@ def test_classifiers_without_labels_or_rows(spark, module, label):
     model = module.fit_on_labels(docs, labels)
     assert module.score(docs, model, output="p").count() == 2
     assert module.score(docs.limit(0), model, output="p").count() == 0
+
+
+def test_many_numbers_take_time_in_proportion(spark):
+    def seconds(n):
+        # Numbers made up for this test; none passes a checksum.
+        text = "1234 5678 9012 3456, " * n
+        table = spark.createDataFrame([(text,)], "text string")
+        start = time.perf_counter()
+        assert personal_data.find_personal_data(table).select("personal_data").first()[0] == []
+        return time.perf_counter() - start
+
+    seconds(10)
+    assert seconds(20_000) < 4 * seconds(10_000) + 1
