@@ -1,20 +1,26 @@
 """Turn the document table into training sequences, stage by stage.
 
 Each stage takes the documents that the one before it kept and returns the same
-columns; the last returns token ids. Stages are written as Parquet in between,
-so a stopped run loses at most one stage.
+columns; the last returns token ids. Stages are written as Parquet in between, and
+a run that follows a stopped one goes on from its last finished stage.
+Null and empty texts, repeated rows and empty tables pass as each stage's operator says.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm import log_templates, mixing, pieces, shingle_join, toxicity
 from starling.llm.common import read_table, shared_folder
-from starling.sources.parquet import publish_and_read
+from starling.sources.parquet import (
+    latest_complete_run,
+    new_run_folder,
+    publish_and_read,
+    read_latest,
+    run_folders,
+    source_version,
+)
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -56,10 +62,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents; each stage's table is kept below the session's shared folder."""
-    key = hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
+    """Apply all stages to the documents; each stage's table is kept below the session's shared folder.
+
+    Stages that an unfinished run over the same files has written are read back, not repeated.
+    """
+    version = source_version(spark, f"{tables_dir}/documents.parquet", tables_dir, [name for name, _ in STAGES])
+    paths = [name.replace(" ", "-") for name, _ in STAGES]
+    base = f"{shared_folder(spark)}/corpus/{version}"
+    runs = run_folders(spark, base)
+    started = bool(runs) and latest_complete_run(spark, f"{runs[-1]}/{paths[-1]}") is None
+    folder = runs[-1] if started else new_run_folder(base)
     docs = read_table(spark, tables_dir, "documents")
-    for name, stage in STAGES:
-        path = f"{shared_folder(spark)}/corpus/{key}/{name.replace(' ', '-')}"
-        docs = publish_and_read(stage(spark, docs, tables_dir), path)
+    for (_, stage), path in zip(STAGES, paths, strict=True):
+        written = f"{folder}/{path}"
+        if started and latest_complete_run(spark, written):
+            docs = read_latest(spark, written)
+        else:
+            docs = publish_and_read(stage(spark, docs, tables_dir), written)
     return docs

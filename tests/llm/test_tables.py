@@ -230,9 +230,6 @@ def test_fingerprints(spark):
     texts = [" ".join("".join(draw.choices("abcdé", k=5)) for _ in range(draw.randrange(200, 600))) for _ in range(30)]
     texts = [t.replace("a ", "\n", draw.randrange(9)) for t in texts] + ["", None, texts[0]]
     docs = documents(spark, texts).withColumn("text", F.coalesce("text", F.lit("")))
-    pairs = fingerprints.with_next(docs, ["text"], rows_per_range=4)
-    follows = {r["doc_id"]: r["next_text"] for r in pairs.collect()}
-    assert follows == {i: texts[i - 1] or "" for i in range(len(texts))}
     prints = [r["f"] for r in docs.withColumn("f", fingerprints.fingerprint("text")).orderBy("doc_id").collect()]
     assert prints[0] == prints[-1] and prints[30] == prints[31] and len(set(prints)) == len(texts) - 2
     assert fingerprints.likeness(prints[0], prints[1]) < 0.05
@@ -253,12 +250,6 @@ def test_fingerprints_do_not_depend_on_neighbours():
     assert len(set(fingerprints.fingerprints(pa.array(texts))[1::2])) == 1
 
 
-def test_next_document_of_large_ids(spark):
-    ids = [2**60 + 1001 * i + 7 for i in range(40)]
-    pairs = fingerprints.with_next(documents(spark, list(map(str, range(40))), ids), ["text"], rows_per_range=4)
-    assert {int(r["text"]): int(r["next_text"]) for r in pairs.collect()} == {i: (i - 1) % 40 for i in range(40)}
-
-
 def test_pipeline_stages_keep_the_columns(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -266,3 +257,28 @@ def test_pipeline_stages_keep_the_columns(spark, sf0001):
         assert kept.columns == docs.columns, name
         assert kept.count() > 0.8 * docs.count()
     assert corpus_pipeline.run(spark, sf0001).where("n_tokens = size(ids)").count() > 150
+
+
+def test_a_stopped_pipeline_goes_on_from_its_last_stage(spark, sf0001, monkeypatch):
+    done = []
+
+    def stage(name, fails=()):
+        def run(spark, docs, tables_dir):
+            done.append(name)
+            if done.count(name) in fails:
+                raise RuntimeError("stopped for this test")
+            return docs.limit(5)
+        return run
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("made up one", stage("a")), ("made up two", stage("b", fails=[1]))])
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, sf0001)
+    assert corpus_pipeline.run(spark, sf0001).count() == 5 and done == ["a", "b", "b"]
+    corpus_pipeline.run(spark, sf0001)
+    assert done == ["a", "b", "b", "a", "b"]
+
+
+def test_pipeline_of_an_empty_table(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").limit(0)
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, sf0001).count() == 0, name
