@@ -27,7 +27,7 @@ from starling.llm.words import slices
 MARKER = "▁"
 _MARKED_WORD = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
 TABLE_CHARS = 4_000_000
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 class WordTable:

@@ -50,7 +50,7 @@ def frequency_classes(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, np.int64)
+        total = np.zeros(CELLS, np.int32)
         for batch in batches:
             for _, data, offsets in slices(batch.column(0)):
                 shingles, _ = shingle_hashes(*word_hashes(data, offsets), size)
@@ -73,7 +73,7 @@ def frequency_classes(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
 
 
 def _packed(blocks: np.ndarray, counts) -> pa.RecordBatch:
-    packed = [zlib.compress(np.ascontiguousarray(c), 1) for c in counts]
+    packed = [zlib.compress(c.astype(np.int64), 1) for c in counts]
     return pa.record_batch([pa.array(blocks, pa.int64()), pa.array(packed, pa.binary())], ["block", "counts"])
 
 
