@@ -81,3 +81,29 @@ def first_row_per_value(df: DataFrame, group_cols: Sequence[str], order_col: str
     grouped = df.groupBy(*group_cols).agg(first)
     return grouped.select(*group_cols, F.col(f"__first.{order_col}").alias(order_col),
                           *[F.col(f"__first.{c}").alias(c) for c in take])
+
+
+SPLITS = ("train", "validation", "test")
+
+
+def latest_in_one_split(reviews: DataFrame, key: str = "review_id", split_col: str = "split",
+                        time_col: str = "ingested_at", splits: Sequence[str] = SPLITS) -> DataFrame:
+    """One row per key: its latest version, in the last of ``splits`` that any of its versions has.
+
+    Rows of other splits are left out. All columns but the split come from one row,
+    the one with the latest ``time_col`` (a null time is the earliest). Ties go to the row whose other columns sort
+    first, in table order, null before any value. A grouped minimum keeps one row
+    per key and task before the shuffle, so a key with very many versions stays cheap.
+    """
+    others = [c for c in reviews.columns if c not in (key, split_col, time_col)]
+    age = F.coalesce(-F.unix_micros(time_col), F.lit((1 << 63) - 1))
+    place = F.array_position(F.array(*map(F.lit, splits)), F.col(split_col)).cast("int")
+    version = F.struct(age.alias("__age"), *others, time_col)
+    latest = (
+        reviews.where(F.col(split_col).isin(list(splits)))
+        .groupBy(key)
+        .agg(F.min(version).alias("__latest"), F.max(place).alias("__place"))
+    )
+    split = F.element_at(F.array(*map(F.lit, splits)), F.col("__place")).alias(split_col)
+    columns = {key: F.col(key), split_col: split}
+    return latest.select(*(columns.get(c, F.col("__latest").getField(c).alias(c)) for c in reviews.columns))

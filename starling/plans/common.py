@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.operators.cleaning import clean_reviews
+from starling.operators.dataset import latest_in_one_split
 from starling.sources.tables import read_stop_words, read_table
 
 REVIEWS = "product_reviews"
@@ -33,6 +34,11 @@ def cleaned(spark: SparkSession, tables_dir: str, keep_words: tuple[str, ...] =
     return clean_reviews(reviews(spark, tables_dir), stop_list(spark, tables_dir, keep_words))
 
 
+def cleaned_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``cleaned`` for the latest version of each review, each in one split only."""
+    return clean_reviews(latest_in_one_split(reviews(spark, tables_dir)), stop_list(spark, tables_dir))
+
+
 def cleaned_split(spark: SparkSession, tables_dir: str, split: str, labelled: bool = False) -> DataFrame:
     """Cleaned rows of one split; ``labelled`` also drops rows without stars."""
     df = cleaned(spark, tables_dir).where(F.col("split") == split)
@@ -45,7 +51,7 @@ def cleaned_split(spark: SparkSession, tables_dir: str, split: str, labelled: bo
 # kept when its body is not null, its cleaned words are not empty and its
 # language is exactly 'en'. The CTEs end in ``tokens`` (every review with
 # its cleaned ``words``) and ``cleaned`` (kept reviews, with the text).
-def _cleaning_ctes(spared: str) -> str:
+def _cleaning_ctes(spared: str, reviews: str = REVIEWS) -> str:
     return f"""
 stop_list AS (
     SELECT coalesce(list(DISTINCT word), []::VARCHAR[]) AS words
@@ -57,7 +63,7 @@ tokens AS (
            list_filter(
                string_split(lower(regexp_replace(replace(r.review_body, 'n''t ', ' not '), '[^a-zA-Z]', ' ', 'g')), ' '),
                lambda t: t <> '' AND NOT list_contains(s.words, t)) AS words
-    FROM product_reviews r CROSS JOIN stop_list s
+    FROM {reviews} r CROSS JOIN stop_list s
 ),
 cleaned AS (
     SELECT *, array_to_string(words, ' ') AS feat_review_body
@@ -68,3 +74,21 @@ cleaned AS (
 
 CLEANED_REVIEWS_SQL = _cleaning_ctes("")
 CLEANED_REVIEWS_KEEPING_NOT_SQL = _cleaning_ctes(" AND word <> 'not'")
+
+# ``latest_reviews``: one row per review, its latest version, in the strictest split that any version has.
+LATEST_REVIEWS_SQL = """
+latest_reviews AS (
+    SELECT review_id, product_id, reviewer_id, stars, review_title, review_body, language, product_category,
+           CASE WHEN in_test THEN 'test' WHEN in_validation THEN 'validation' ELSE 'train' END AS split,
+           review_date, ingested_at
+    FROM (
+        SELECT *, bool_or(split = 'test') OVER (PARTITION BY review_id) AS in_test,
+               bool_or(split = 'validation') OVER (PARTITION BY review_id) AS in_validation,
+               row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC, product_id NULLS FIRST,
+                   reviewer_id NULLS FIRST, stars NULLS FIRST, review_title NULLS FIRST, review_body NULLS FIRST,
+                   language NULLS FIRST, product_category NULLS FIRST, review_date NULLS FIRST) AS place
+        FROM product_reviews WHERE split IN ('train', 'validation', 'test')
+    )
+    WHERE place = 1
+)"""
+CLEANED_LATEST_REVIEWS_SQL = LATEST_REVIEWS_SQL + "," + _cleaning_ctes("", "latest_reviews")

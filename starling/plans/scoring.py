@@ -126,11 +126,11 @@ SELECT model_id, CAST(generate_subscripts(label_values, 1) - 1 AS DOUBLE) AS lab
 FROM model_artifacts"""
 
 
-def _forward_pass_sql(models: str, rows: str) -> str:
+def forward_pass_sql(models: str, rows: str, cleaning: str = CLEANED_REVIEWS_SQL) -> str:
     """Reference SQL scoring cleaned reviews with stored networks, as joins.
 
     ``models`` filters ``model_artifacts``; ``rows`` filters the cleaned
-    reviews. Every weight becomes a row ``links(model_id, k, i, o, w)`` (layer
+    reviews, which ``cleaning`` defines. Every weight becomes a row ``links(model_id, k, i, o, w)`` (layer
     ``k`` input ``i`` to output ``o``) and every bias a row of ``biases``. The
     first layer joins a row's bucket counts x IDF with the links of layer 1;
     each later layer joins the sigmoid of the previous outputs with the next
@@ -138,7 +138,7 @@ def _forward_pass_sql(models: str, rows: str) -> str:
     stars, raw, probability, prediction, label_values)``.
     """
     return f"""
-WITH RECURSIVE {CLEANED_REVIEWS_SQL},
+WITH RECURSIVE {cleaning},
 models AS (
     SELECT model_id, num_features AS n, layers, label_values, idf, weights,
            list_transform(range(len(layers) - 1), lambda j: CAST(coalesce(list_sum(list_transform(range(j),
@@ -201,11 +201,11 @@ scores AS (
 _TEST_ROWS = "split = 'test'"
 _KNOWN_STARS = "list_contains(label_values, stars)"
 PREDICTIONS_SQL = (
-    _forward_pass_sql(f"model_id = '{EVALUATION_MODEL}'", _TEST_ROWS)
+    forward_pass_sql(f"model_id = '{EVALUATION_MODEL}'", _TEST_ROWS)
     + " SELECT review_id, raw, probability, prediction FROM scores"
 )
 ACCURACY_SQL = (
-    _forward_pass_sql(f"model_id = '{EVALUATION_MODEL}'", _TEST_ROWS)
+    forward_pass_sql(f"model_id = '{EVALUATION_MODEL}'", _TEST_ROWS)
     + f""" SELECT count(*) AS scored_rows,
        CASE WHEN count(*) = 0 THEN CAST('NaN' AS DOUBLE)
             ELSE avg(CASE WHEN label_values[CAST(prediction AS INTEGER) + 1] = stars THEN 1.0 ELSE 0.0 END) END
@@ -213,7 +213,7 @@ ACCURACY_SQL = (
 FROM scores WHERE {_KNOWN_STARS}"""
 )
 ACCURACY_PER_MODEL_SQL = (
-    _forward_pass_sql("true", _TEST_ROWS)
+    forward_pass_sql("true", _TEST_ROWS)
     + f""", per_model AS (
     SELECT model_id, count(*) FILTER (WHERE {_KNOWN_STARS}) AS scored_rows,
            count(*) FILTER (WHERE {_KNOWN_STARS} AND label_values[CAST(prediction AS INTEGER) + 1] = stars) AS hits
@@ -225,17 +225,17 @@ SELECT m.model_id, coalesce(p.scored_rows, 0) AS scored_rows,
 FROM models m LEFT JOIN per_model p USING (model_id)"""
 )
 CONFUSION_SQL = (
-    _forward_pass_sql(f"model_id = '{EVALUATION_MODEL}'", _TEST_ROWS)
+    forward_pass_sql(f"model_id = '{EVALUATION_MODEL}'", _TEST_ROWS)
     + f""" SELECT stars, label_values[CAST(prediction AS INTEGER) + 1] AS predicted_stars, count(*) AS rows
 FROM scores WHERE {_KNOWN_STARS} GROUP BY 1, 2"""
 )
 SCORED_REVIEWS_SQL = (
-    _forward_pass_sql(f"model_id = '{SCORING_MODEL}'", "true")
+    forward_pass_sql(f"model_id = '{SCORING_MODEL}'", "true")
     + """ SELECT review_id, split, stars, prediction, label_values[CAST(prediction AS INTEGER) + 1] AS predicted_stars,
        probability FROM scores"""
 )
 ACCURACY_PER_SPLIT_SQL = (
-    _forward_pass_sql(f"model_id = '{EVALUATION_MODEL}'", "true")
+    forward_pass_sql(f"model_id = '{EVALUATION_MODEL}'", "true")
     + f""" SELECT split, count(*) AS scored_rows,
        avg(CASE WHEN label_values[CAST(prediction AS INTEGER) + 1] = stars THEN 1.0 ELSE 0.0 END) AS accuracy
 FROM scores WHERE {_KNOWN_STARS} GROUP BY split"""
