@@ -26,7 +26,7 @@ from starling.llm.words import slices
 
 MARKER = "▁"
 _MARKED_WORD = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
-TABLE_CHARS = 4_000_000
+TABLE_CHARS = 1_000_000
 BATCH_BYTES = 1 << 20
 
 
@@ -140,9 +140,8 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text", end_id: bool =
         table = word_table(model)
         for batch in batches:
             texts = batch.fill_null("")
-            parts = [encode_texts(texts.slice(first, len(offsets) - 1), table, end_id)
-                     for first, _, offsets in slices(texts, BATCH_BYTES)]
-            yield pa.concat_arrays(parts) if parts else encode_texts(texts, table, end_id)
+            for first, _, offsets in slices(texts, BATCH_BYTES):  # each goes back at once, so none pile up
+                yield encode_texts(texts.slice(first, len(offsets) - 1), table, end_id)
 
     return docs.withColumn(output, pieces.asNondeterministic()(F.col(text_col)))
 
