@@ -41,6 +41,13 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(shingles[a:b])
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about SLICE_BYTES of the texts in column ``text``, so that results don't pile up."""
+    for batch in batches:
+        for first, _, offsets in slices(batch.column(text)):
+            yield batch.slice(first, len(offsets) - 1)
+
+
 def frequency_classes(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
     """For each counter, how far its shingles stand out from the usual frequency: 0 for not at all, up to 15.
 
@@ -85,7 +92,7 @@ def described(docs: DataFrame, id_col: str, text_col: str, size: int, percent: i
     kinds = (np.int64, np.int32, np.int32)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, 1):
             counts, signatures, prefixes = [], [], ([], [], [])
             for shingles in shingle_sets(batch.column(1), size):
                 n = len(shingles)
@@ -257,7 +264,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     families = cut_lineage(connected_components(gathered.select("members").mapInArrow(candidate_links(percent), links)))
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, 2):
             sets = list(shingle_sets(batch.column(2), size))
             ends = np.concatenate([[0], np.cumsum(list(map(len, sets)))])
             values = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
