@@ -26,7 +26,7 @@ from starling.llm.components import connected_components, local_components
 LEAST_COSINE = 0.9
 AXES = 6
 AXES_SAMPLE = 10_000
-BLOCK_ROWS = 4096
+BLOCK_VALUES = 1 << 20  # of a block's vectors together; larger blocks are sent to fewer others
 LEAF_ROWS = 512
 TIE_BITS = 16
 
@@ -38,10 +38,10 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def comparable(vector: Column, length: int) -> Column:
-    """Whether a vector has the given length, only finite components, and a direction."""
+def comparable(vector: Column) -> Column:
+    """Whether a vector has only finite components, and a direction."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.coalesce((F.size(vector) == length) & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
 def principal_axes(vectors: DataFrame, length: int) -> np.ndarray:
@@ -152,24 +152,45 @@ def close_blocks(blocks: DataFrame, epsilon: float) -> DataFrame:
     return pairs.select("a", "b").distinct()
 
 
+def links_of_length(vectors: DataFrame, length: int, least_cosine: float) -> DataFrame:
+    """What ``compare_blocks`` finds among vectors (``id``, ``vector``, ``copies``) that all have this length."""
+    epsilon = float(np.sqrt(2 - 2 * least_cosine))
+    axes = principal_axes(vectors, length)
+    placed = vectors.withColumn("place", grid_order(axes, epsilon)("vector", F.xxhash64("id")))
+    placed = cut_lineage(placed.select("id", "copies", "vector", "place.*"))
+    n_blocks = max(1, -(-placed.count() * length // BLOCK_VALUES))
+    parts = [i / n_blocks for i in range(1, n_blocks)]
+    bounds = placed.approxQuantile("key", parts, 0.1 / n_blocks) if parts else []
+    bounds = np.unique(np.array(bounds, dtype=np.int64))
+    block = F.arrow_udf(lambda keys: pa.array(np.searchsorted(bounds, keys.to_numpy())), "long")
+    gathered = placed.withColumn("block", block("key")).groupBy("block").agg(
+        F.sort_array(F.collect_list(F.struct("key", "id", "copies", "vector"))).alias("rows"),
+        *(F.array(*(bound(F.col("at")[i]) for i in range(axes.shape[1]))).alias(name)
+          for name, bound in (("low", F.min), ("high", F.max))))
+    blocks = cut_lineage(gathered)
+    pairs = close_blocks(blocks.select("block", "low", "high"), epsilon)
+    filled = pairs.join(blocks.select(F.col("block").alias("a"), F.col("rows").alias("rows_a")), "a").join(
+        blocks.select(F.col("block").alias("b"), F.col("rows").alias("rows_b")), "b")
+    id_type = vectors.schema["id"].dataType.simpleString()
+    return cut_lineage(filled.repartition("a", "b").select("rows_a", "rows_b").mapInArrow(
+        compare_blocks(axes, least_cosine, epsilon), f"id {id_type}, near {id_type}, links long"))
+
+
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                  least_cosine: float = LEAST_COSINE) -> DataFrame:
     """``id_col``, ``n_links``, ``component_id`` and ``kept`` for each row of ``vectors``.
 
     Two vectors link if their cosine is at least ``least_cosine`` (above 0). The component is the
     smallest id reachable by links, and a row is kept if that is its own. Null
-    and zero vectors, vectors with null or non-finite components, and those of
-    another length than most link with none. A row that repeats another's id
-    and vector is the same vector. A row without an id has no links, no
+    and zero vectors and vectors with null or non-finite components link with
+    none. Vectors of different lengths aren't compared; those of each length are
+    linked among themselves, one length after the other. A row that repeats
+    another's id and vector is the same vector. A row without an id has no links, no
     component, and isn't kept. Other columns don't matter.
     """
-    epsilon = float(np.sqrt(2 - 2 * least_cosine))
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
     rows = rows.withColumns({"one": F.xxhash64("vector"), "two": F.xxhash64(F.lit(1), "vector")})
-    lengths = rows.where(F.size("vector") > 0).groupBy(F.size("vector").alias("length")).count()
-    most = lengths.orderBy(F.desc("count"), "length").first()
-    length = most["length"] if most else 1
-    usable = rows.where(F.col("id").isNotNull() & comparable(F.col("vector"), length))
+    usable = rows.where(F.col("id").isNotNull() & comparable(F.col("vector")))
     key = ["one", "two"]
     copies = usable.select("id", *key).distinct().groupBy(*key).agg(
         F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
@@ -177,25 +198,11 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     distinct = join_small(usable, copied, key, "left").where(F.coalesce("first", "id") == F.col("id"))
     distinct = distinct.dropDuplicates(["id", *key]).withColumn("copies", F.coalesce("copies", F.lit(1).cast("long")))
 
-    axes = principal_axes(distinct, length)
-    placed = distinct.withColumn("place", grid_order(axes, epsilon)("vector", F.xxhash64("id")))
-    placed = cut_lineage(placed.select("id", "copies", "vector", "place.*"))
-    n_blocks = max(1, -(-placed.count() // BLOCK_ROWS))
-    parts = [i / n_blocks for i in range(1, n_blocks)]
-    bounds = placed.approxQuantile("key", parts, 0.1 / n_blocks) if parts else []
-    bounds = np.unique(np.array(bounds, dtype=np.int64))
-    block = F.arrow_udf(lambda keys: pa.array(np.searchsorted(bounds, keys.to_numpy())), "long")
-    gathered = placed.withColumn("block", block("key")).groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct("key", "id", "copies", "vector"))).alias("rows"),
-        *(F.array(*(bound(F.col("at")[i]) for i in range(axes.shape[1]))).alias(name)
-          for name, bound in (("low", F.min), ("high", F.max))))
-    blocks = cut_lineage(gathered)
-    pairs = close_blocks(blocks.select("block", "low", "high"), epsilon)
-    filled = pairs.join(blocks.select(F.col("block").alias("a"), F.col("rows").alias("rows_a")), "a").join(
-        blocks.select(F.col("block").alias("b"), F.col("rows").alias("rows_b")), "b")
+    lengths = distinct.groupBy(F.size("vector").alias("length")).count().where(F.col("count") > 1)
     id_type = rows.schema["id"].dataType.simpleString()
-    found = cut_lineage(filled.repartition("a", "b").select("rows_a", "rows_b").mapInArrow(
-        compare_blocks(axes, least_cosine, epsilon), f"id {id_type}, near {id_type}, links long"))
+    found = rows.sparkSession.createDataFrame([], f"id {id_type}, near {id_type}, links long")
+    for length, _ in lengths.orderBy("length").collect():
+        found = found.union(links_of_length(distinct.where(F.size("vector") == length), length, least_cosine))
 
     equal = join_small(usable.select("id", *key), copied.select(*key, "first"), key).select("id", "first")
     several = usable.select("id", *key).distinct()

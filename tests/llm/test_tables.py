@@ -99,7 +99,7 @@ def test_repeated_rows_and_rows_without_id_are_reduced(spark):
 
 
 def test_near_vectors_against_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(vector_links, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(vector_links, "BLOCK_VALUES", 320)
     monkeypatch.setattr(vector_links, "LEAF_ROWS", 8)
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(12, 8))
@@ -119,6 +119,13 @@ def test_near_vectors_against_all_pairs(spark, monkeypatch):
     assert vector_links.near_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_link_within_their_length(spark):
+    vectors = [[1.0, 0.0], [1.0, 0.1], [1.0, 0.0, 0.0], [0.9, 0.0, 0.1], [0.0, 1.0], [1.0]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    rows = sorted(tuple(r)[:3] for r in vector_links.near_vectors(table).collect())
+    assert rows == [(0, 1, 0), (1, 1, 0), (2, 1, 2), (3, 1, 2), (4, 0, 4), (5, 0, 5)]
+
+
 def test_recurring_lines_stay_once(spark):
     own = [f"The {w} of this document is about {w} and {w} only" for w in "abcdefghijkl"]
     texts = [f"{line}\nPage {i} of 12 in the printed report\nWritten by author {chr(97 + i)} for the yearly report on trade\nyes"
