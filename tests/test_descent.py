@@ -35,6 +35,15 @@ def test_gradient_equals_differences_of_the_loss(packed):
         assert np.isclose(gradient[at], (up - down) / 0.02, atol=1e-4)
 
 
+def test_pieces_of_large_gradients_add_up(packed, monkeypatch):
+    layers = [12, 5, 4, 3]
+    weights = np.random.default_rng(3).normal(size=12 * 5 + 5 + 5 * 4 + 4 + 4 * 3 + 3)
+    loss, gradient = descent.loss_and_gradient(packed, layers, weights)
+    monkeypatch.setattr(descent, "SUMMED_ON_DRIVER", 13)
+    in_pieces = descent.loss_and_gradient(packed, layers, weights)
+    assert np.isclose(in_pieces[0], loss) and np.allclose(in_pieces[1], gradient, atol=1e-6)
+
+
 def test_fit_is_as_good_as_one_on_dense_rows(spark, packed):
     layers = [12, 5, 4, 3]
     dense = TR.perceptron(layers, 60).fit(_rows(spark, 300, 12)).weights.toArray()
@@ -47,21 +56,21 @@ def test_fit_is_as_good_as_one_on_dense_rows(spark, packed):
 def test_model_predicts_with_the_fitted_weights(spark, packed):
     layers = [12, 5, 3]
     weights = np.random.default_rng(2).normal(size=12 * 5 + 5 + 5 * 3 + 3)
-    model = TR.network_model(spark, layers, weights=weights)
+    model = TR.network_model(spark, layers, weights)
     assert np.array_equal(model.weights.toArray(), weights)
     assert TR.packed_accuracy(packed, layers, weights) == TR.accuracy_value(model.transform(_rows(spark, 300, 12)))
 
 
 def test_a_fit_caches_only_what_rows_hold_whatever_the_width(spark, sf0001, monkeypatch):
     cached = []
-    fit = TR.fit_network
+    fit = TR.fit_weights
 
     def watched(*args):
-        network = fit(*args)
+        weights = fit(*args)
         cached.append(sum(i.memSize() + i.diskSize() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo()))
-        return network
+        return weights
 
-    monkeypatch.setattr(TR, "fit_network", watched)
+    monkeypatch.setattr(TR, "fit_weights", watched)
     train = common.cleaned_split(spark, sf0001, "train", labelled=True)
     TR.train_classifier(train, [], TR.small_layers, 1, num_features=50_000)
     assert 0 < cached[0] < train.count() * 50_000  # dense rows take eight times that
