@@ -7,7 +7,7 @@ first part. Only pieces whose anchor occurs again are looked at further, equal
 pieces once with their number.
 
 In a shard of such pieces, passages are compared by a Burrows-Wheeler transform.
-Breadth-first backward extension, from the empty string to longer ones, finds where
+Breadth-first backward extension, from short strings to longer ones, finds where
 neighbours in suffix order stop being equal, in the order of their common length. It
 stops at ``LENGTH``: neighbours not yet told apart begin with the same passage.
 """
@@ -28,8 +28,9 @@ from starling.llm.words import mix, utf8
 LENGTH = 400
 CORE = 128
 SLICE = 1 << 20
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 17  # its arrays then fit into a core's cache
 CROWDED_BYTES = 4 << 20
+WORD_BITS = 64
 TEXT = ["one", "two"]
 PIECE = ["a", "b"]
 BETWEEN = b"\xff"  # no UTF-8 text holds this byte
@@ -102,20 +103,38 @@ def describe(length: int, core: int):
     return pieces
 
 
+def first_bytes(text: np.ndarray, size: int) -> np.ndarray:
+    """For each place the ``size`` bytes (1, 2, 4 or 8) from there on, as a number."""
+    key, known = text.astype(np.uint64), 1
+    while known < size:
+        key, known = key << np.uint64(8 * known) | np.roll(key, -known), 2 * known
+    return key
+
+
 def suffix_order(text: np.ndarray, length: int) -> np.ndarray:
     """Places in the order of what follows them (the text's begin after its end), up to ``length`` bytes at least."""
-    key = text.astype(np.uint64)
-    for size in (1, 2, 4):
-        key = key << np.uint64(8 * size) | np.roll(key, -size)
     size = 8
+    key = first_bytes(text, size)
+    order = np.argsort(key)
+    ordered = key[order]
+    # Two ranks and a place fit into one number, unless a text is very long. Numbers are sorted several times faster
+    # than places by their numbers.
+    bits = np.uint64(len(text).bit_length())
+    packed = 3 * int(bits) <= WORD_BITS
+    places = np.arange(len(text), dtype=np.uint64)
     while True:
-        order = np.argsort(key)
-        ordered = key[order]
         rank = np.empty(len(text), np.uint64)
         rank[order] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]]), dtype=np.uint64)
         if size >= length:
             return order
-        key = rank << np.uint64(32) | np.roll(rank, -size)
+        if packed:
+            key = (rank << bits | np.roll(rank, -size)) << bits | places
+            key.sort()
+            order, ordered = (key & ((np.uint64(1) << bits) - np.uint64(1))).view(np.int64), key >> bits
+        else:
+            key = rank << np.uint64(32) | np.roll(rank, -size)
+            order = np.argsort(key)
+            ordered = key[order]
         size *= 2
 
 
@@ -125,24 +144,27 @@ def told_apart(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
     The places that begin with one string are an interval. Extended by a byte to
     the left, it falls into smaller ones, whose borders have a common part one byte
     longer. A border that a shorter string has found needs no further extension.
+    The search starts from strings of up to eight bytes, which are compared as numbers.
     """
     n = len(text)
     transform = text[order - 1]
-    by_byte = np.argsort(transform, kind="stable")
+    by_byte = np.argsort(transform, kind="stable").astype(np.int32)
     same = np.concatenate([[False], transform[by_byte[1:]] == transform[by_byte[:-1]], [False]])
-    step = np.empty(n, np.int64)  # where the suffix that begins one byte earlier lies
+    step = np.empty(n, np.int32)  # where the suffix that begins one byte earlier lies
     step[by_byte] = np.arange(n)
-    before, after = np.empty(n, np.int64), np.empty(n, np.int64)  # the same byte's neighbours in the transform
+    before, after = np.empty(n, np.int32), np.empty(n, np.int32)  # the same byte's neighbours in the transform
     before[by_byte] = np.where(same[:-1], np.roll(by_byte, 1), -1)
     after[by_byte] = np.where(same[1:], np.roll(by_byte, -1), n)
-    border = np.zeros(n + 1, bool)
-    border[[0, n]] = True
-    low, high = np.array([0]), np.array([n])
-    for _ in range(length):
+    known = min(8, 1 << length.bit_length() - 1)
+    begins = first_bytes(text, known)[order]
+    border = np.concatenate([[True], begins[1:] != begins[:-1], [True]])
+    edges = np.flatnonzero(border).astype(np.int32)
+    low, high = edges[:-1], edges[1:]
+    for _ in range(known, length):
         if not len(low):
             break
         sizes = high - low
-        rows = np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)
+        rows = np.arange(sizes.sum(), dtype=np.int32) + np.repeat(low - np.cumsum(sizes, dtype=np.int32) + sizes, sizes)
         first = rows[before[rows] < np.repeat(low, sizes)]
         last = rows[after[rows] >= np.repeat(high, sizes)]
         low, high = np.sort(step[first]), np.sort(step[last]) + 1

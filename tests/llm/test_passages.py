@@ -65,3 +65,13 @@ def test_slices_of_a_long_text_cover_it(monkeypatch):
     data = np.random.default_rng(1).integers(97, 100, 333).astype(np.uint8)
     starts, counts = map(np.concatenate, list(zip(*passages.pieces_of(data, 20, 7), strict=True))[1:])
     assert starts[0] == 0 and (starts[1:] == (starts + counts)[:-1]).all() and starts[-1] + counts[-1] == 333 - 19
+
+
+def test_order_of_texts_too_long_for_packed_ranks_is_the_same(monkeypatch):
+    text = np.tile(np.random.default_rng(4).integers(0, 3, 90), 3).astype(np.uint8)
+    text[[7, 120]] = 9
+    order = passages.suffix_order(text, 20)
+    monkeypatch.setattr(passages, "WORD_BITS", 8)
+    around = np.concatenate([text, text])
+    begins = [[around[i : i + 20].tobytes() for i in found] for found in (order, passages.suffix_order(text, 20))]
+    assert begins[0] == begins[1] == sorted(begins[0])
