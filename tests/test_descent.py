@@ -81,3 +81,28 @@ def test_many_rows_are_dealt_to_more_partitions_than_cores(spark, sf0001, monkey
     prepared = TR.prepare_features(common.cleaned_split(spark, sf0001, "train", labelled=True), 16)
     assert prepared.features.rdd.getNumPartitions() == prepared.rows // 5 > spark.sparkContext.defaultParallelism
     prepared.release()
+
+
+def test_rows_multiply_as_dense_ones_do():
+    rng = np.random.default_rng(6)
+    lengths = np.array([2, 0, 3, 1, 0], np.int32)
+    indices, values = np.array([0, 8, 1, 2, 8, 5], np.int32), rng.normal(size=6)
+    dense = np.zeros((5, 9))
+    dense[np.repeat(np.arange(5), lengths), indices] = values
+    for units in (3, descent.FEW_UNITS + 1):
+        rows = descent._Rows(lengths, indices, values, [9, units], np.float64)
+        weights, delta, sums = rng.normal(size=(9, units)), rng.normal(size=(5, units)), np.ones((9, units))
+        rows.add_products(sums, delta)
+        assert np.allclose(rows @ weights, dense @ weights) and np.allclose(sums, dense.T @ delta + 1)
+
+
+def test_earlier_steps_of_large_networks_lie_in_files(monkeypatch):
+    scales = np.arange(1.0, 41)
+
+    def bowl(x):
+        return float(scales @ (x - 3) ** 2), 2 * scales * (x - 3)
+
+    plain = descent.minimise(bowl, np.zeros(40), 30)
+    monkeypatch.setattr(descent, "SUMMED_ON_DRIVER", 10)
+    assert isinstance(descent._set_aside(np.zeros(40)), np.memmap)
+    assert np.array_equal(descent.minimise(bowl, np.zeros(40), 30), plain) and np.allclose(plain, 3, atol=0.01)
