@@ -168,3 +168,14 @@ def test_every_stored_network_is_rated_however_many_weights_they_hold(spark, sf0
     whole = sorted(map(tuple, scoring.accuracy_by_model(spark, sf0001).collect()))
     assert len(whole) == read_table(spark, sf0001, "model_artifacts").count()
     assert sorted(map(tuple, scoring.accuracy_by_model(spark, sf0001, weights_per_pass=1).collect())) == whole
+
+
+def test_slices_of_rows_score_as_all_rows_do(monkeypatch):
+    rng = np.random.default_rng(8)
+    layers = (6, 5, 4, 3)
+    net = NW.Network("m", 6, layers, ("1", "2", "3"), np.ones(6), rng.normal(size=NW.weight_count(layers)))
+    indices, counts = [np.array([i % 6]) for i in range(11)], [np.ones(1)] * 11
+    whole = NW.forward(net, indices, counts)
+    monkeypatch.setattr(NW, "_SLICE_BUDGET", 15)
+    assert all(np.allclose(a, b) for a, b in zip(whole, NW.forward(net, indices, counts)))
+    assert [len(x) for x in NW.forward(net, [], [])] == [0, 0]

@@ -117,3 +117,11 @@ def test_training_accuracy_from_persisted_features_matches_rescoring(spark, sf00
                               score_training=True)
     rescored = clf.score_words(train)
     assert math.isclose(clf.train_accuracy, TR.accuracy_value(rescored, "predicted_stars", "stars"))
+
+
+def test_predictions_are_those_of_the_saved_pipeline(spark, sf0001, scratch):
+    result = plans.run_holdout(spark, sf0001, num_features=64, out_path=f"{scratch}/both")
+    test = common.cleaned_split(spark, sf0001, "test", labelled=True).where(F.col("stars").isin(result.classifier.labels))
+    plain = result.classifier.score_words(test).select("review_id", vector_to_array("probability").alias("probability"))
+    got, want = (sorted((r.review_id, r.probability) for r in rows.collect()) for rows in (result.predictions, plain))
+    assert [i for i, _ in got] == [i for i, _ in want] and np.allclose([p for _, p in got], [p for _, p in want])
