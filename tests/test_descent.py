@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.core.rdd import PipelinedRDD
 from pyspark.ml.linalg import Vectors
 
 from starling.operators import descent
@@ -106,3 +107,8 @@ def test_earlier_steps_of_large_networks_lie_in_files(monkeypatch):
     monkeypatch.setattr(descent, "SUMMED_ON_DRIVER", 10)
     assert isinstance(descent._set_aside(np.zeros(40)), np.memmap)
     assert np.array_equal(descent.minimise(bowl, np.zeros(40), 30), plain) and np.allclose(plain, 3, atol=0.01)
+
+
+def test_packed_rows_are_cached_without_another_python_step(packed):
+    assert not isinstance(packed, PipelinedRDD) and packed.is_cached
+    assert sum(len(row[0]) // 4 for row in packed.collect()) == 300

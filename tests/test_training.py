@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -125,3 +126,23 @@ def test_predictions_are_those_of_the_saved_pipeline(spark, sf0001, scratch):
     plain = result.classifier.score_words(test).select("review_id", vector_to_array("probability").alias("probability"))
     got, want = (sorted((r.review_id, r.probability) for r in rows.collect()) for rows in (result.predictions, plain))
     assert [i for i, _ in got] == [i for i, _ in want] and np.allclose([p for _, p in got], [p for _, p in want])
+
+
+def test_refit_per_split_scores_many_reviews_at_once(spark, sf0001, scratch, monkeypatch):
+    fitted = []
+    fit = TR.fit_weights
+    monkeypatch.setattr(TR, "fit_weights", lambda *args: fitted.append((args[1], fit(*args))) or fitted[-1][1])
+
+    def row_by_row(*_):
+        raise AssertionError("rows are scored one by one")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(MultilayerPerceptronClassificationModel, "transform", row_by_row)
+        out = plans.classify_holdout_refit_per_split(spark, sf0001, num_features=64, out_path=f"{scratch}/refit").collect()
+    (layers, weights), = fitted
+    prepared = TR.prepare_features(common.cleaned_split(spark, sf0001, "test", labelled=True), 64)
+    want = TR.network_model(spark, layers, weights).transform(prepared.features).collect()
+    prepared.release()
+    shares = [sorted([r.label, *r.probability] for r in want),
+              sorted([r.label, *map(float, r.probability[1:-1].split(","))] for r in out)]
+    assert np.allclose(*shares)
