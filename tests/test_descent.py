@@ -112,3 +112,16 @@ def test_earlier_steps_of_large_networks_lie_in_files(monkeypatch):
 def test_packed_rows_are_cached_without_another_python_step(packed):
     assert not isinstance(packed, PipelinedRDD) and packed.is_cached
     assert sum(len(row[0]) // 4 for row in packed.collect()) == 300
+
+
+def test_large_networks_are_kept_in_single_precision_during_a_fit(packed, monkeypatch):
+    layers, start = [12, 5, 3], np.random.default_rng(4).normal(size=12 * 5 + 5 + 5 * 3 + 3)
+    exact = descent.fit_weights(packed, layers, start, 5)
+    monkeypatch.setattr(descent, "SUMMED_ON_DRIVER", 10)
+    seen = []
+    evaluate = descent.loss_and_gradient
+    monkeypatch.setattr(descent, "loss_and_gradient", lambda *args: seen.append(args[2].dtype) or evaluate(*args))
+    single = descent.fit_weights(packed, layers, start, 5)
+    assert set(seen) == {np.dtype(np.float32)} and single.dtype == np.float64
+    assert np.allclose(single, exact, atol=1e-3)
+    assert descent.hits(packed, layers, single) == descent.hits(packed, layers, exact)
