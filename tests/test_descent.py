@@ -84,6 +84,11 @@ def test_many_rows_are_dealt_to_more_partitions_than_cores(spark, sf0001, monkey
     prepared.release()
 
 
+def test_no_core_waits_while_a_few_large_partitions_are_left():
+    size = TR.ROWS_PER_PARTITION
+    assert [TR.partitions_for(n * size, 6) for n in (0, 6, 7, 9, 12, 24, 25, 100)] == [6, 6, 12, 12, 12, 24, 25, 100]
+
+
 def test_rows_multiply_as_dense_ones_do():
     rng = np.random.default_rng(6)
     lengths = np.array([2, 0, 3, 1, 0], np.int32)
